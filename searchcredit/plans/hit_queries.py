@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.functions.numbers import to_int
 from searchcredit.operators import attribution as attr
+from searchcredit.operators import keyword_reports as kr
 from searchcredit.operators.enrich import PRODUCT_FIELDS, enrich_hits, with_product_fields
 from searchcredit.operators.ordering import with_position
 from searchcredit.plans.sql_common import (
@@ -172,3 +173,191 @@ def search_order_matches_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 SEARCH_ORDER_MATCHES_SQL = f"""WITH {MATCHES_CTE}
 SELECT ip, rank, domain, search_keyword, order_rank, order_time, order_revenue FROM matches"""
+
+
+# --- reports built on attribution -----------------------------------------
+
+
+def engine_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches, keywords and credited revenue per search engine."""
+    return kr.engine_revenue(enriched_table(spark, tables_dir))
+
+
+ENGINE_REVENUE_SQL = f"""WITH {MATCHES_CTE}, kr AS (
+  SELECT domain, search_keyword, sum(coalesce(order_revenue, 0)) AS revenue FROM matches GROUP BY 1, 2
+), s AS (SELECT domain, count(*) AS searches FROM funnel WHERE event_type = 'search' GROUP BY 1)
+SELECT kr.domain AS search_engine_domain, s.searches, count(*) AS keywords, CAST(sum(kr.revenue) AS BIGINT) AS revenue
+FROM kr JOIN s ON kr.domain = s.domain GROUP BY kr.domain, s.searches"""
+
+
+DAY_SQL = ("CASE WHEN regexp_matches({t}, '^[0-9]{{10}}$') THEN CAST(to_timestamp(CAST({t} AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) "
+           "WHEN regexp_matches({t}, '^[0-9]{{13}}$') THEN CAST(to_timestamp(CAST({t} AS BIGINT) // 1000) AT TIME ZONE 'UTC' AS DATE) END")
+
+
+def daily_keyword_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword revenue by the UTC day of the earning search."""
+    return kr.daily_keyword_revenue(enriched_table(spark, tables_dir)).select(
+        "search_day", "search_engine_domain", "search_keyword", "revenue"
+    )
+
+
+DAILY_KEYWORD_REVENUE_SQL = f"""WITH {MATCHES_CTE}
+SELECT {DAY_SQL.format(t="search_time")} AS search_day, domain AS search_engine_domain, search_keyword,
+  CAST(sum(coalesce(order_revenue, 0)) AS BIGINT) AS revenue
+FROM matches GROUP BY 1, 2, 3"""
+
+
+def country_keyword_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword revenue and searches by the search hit's country."""
+    return kr.country_keyword_revenue(enriched_table(spark, tables_dir))
+
+
+COUNTRY_KEYWORD_REVENUE_SQL = f"""WITH {RANKED_FUNNEL_CTE}, s AS (
+  SELECT * FROM ranked WHERE event_type = 'search'
+), credit AS (
+  SELECT s.ip, s.rank, coalesce(sum(coalesce(o.revenue, 0)), 0) AS revenue
+  FROM s JOIN (SELECT * FROM ranked WHERE event_type = 'order complete') o ON s.ip = o.ip AND s.rank + 1 = o.rank
+  GROUP BY 1, 2
+)
+SELECT s.geo_country, s.domain AS search_engine_domain, s.search_keyword, count(*) AS searches,
+  CAST(sum(coalesce(credit.revenue, 0)) AS BIGINT) AS revenue
+FROM s LEFT JOIN credit ON s.ip = credit.ip AND s.rank = credit.rank
+GROUP BY 1, 2, 3"""
+
+
+def keyword_funnel_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches, visitors, converting searches, credited orders, revenue."""
+    return kr.keyword_funnel_stats(enriched_table(spark, tables_dir))
+
+
+KEYWORD_FUNNEL_STATS_SQL = f"""WITH {RANKED_FUNNEL_CTE}, s AS (
+  SELECT * FROM ranked WHERE event_type = 'search'
+), credit AS (
+  SELECT s.ip, s.rank, count(*) AS orders, sum(coalesce(o.revenue, 0)) AS revenue
+  FROM s JOIN (SELECT * FROM ranked WHERE event_type = 'order complete') o ON s.ip = o.ip AND s.rank + 1 = o.rank
+  GROUP BY 1, 2
+), per_search AS (
+  SELECT s.domain, s.search_keyword, s.ip, credit.orders, credit.revenue
+  FROM s LEFT JOIN credit ON s.ip = credit.ip AND s.rank = credit.rank
+)
+SELECT domain AS search_engine_domain, search_keyword, count(*) AS searches, count(DISTINCT ip) AS visitors,
+  count(orders) AS converting_searches, CAST(coalesce(sum(orders), 0) AS BIGINT) AS credited_orders,
+  CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+FROM per_search GROUP BY 1, 2"""
+
+
+def top_keywords_per_engine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-earning keywords of each search engine."""
+    return kr.top_keywords_per_engine(enriched_table(spark, tables_dir))
+
+
+TOP_KEYWORDS_PER_ENGINE_SQL = f"""SELECT search_engine_domain, position, search_keyword, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY search_engine_domain ORDER BY revenue DESC, search_keyword) AS INTEGER) AS position
+  FROM ({KEYWORD_REVENUE_SQL}) r) WHERE position <= 10"""
+
+
+def uncredited_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders no search is credited with, and the reason."""
+    return kr.uncredited_orders(ranked_funnel(spark, tables_dir))
+
+
+UNCREDITED_ORDERS_SQL = f"""WITH {RANKED_FUNNEL_CTE}, o AS (SELECT * FROM ranked WHERE event_type = 'order complete'),
+prev AS (SELECT ip, rank, bool_or(event_type = 'search') AS has_search FROM ranked GROUP BY 1, 2)
+SELECT o.ip, o.hit_time_gmt, o.inbound_key, o.revenue,
+  CASE WHEN o.ip IS NULL THEN 'no_ip' WHEN o.rank = 1 THEN 'first'
+       WHEN prev.rank IS NULL THEN 'tie_gap' ELSE 'after_order' END AS reason
+FROM o LEFT JOIN prev ON o.ip = prev.ip AND prev.rank = o.rank - 1
+WHERE o.ip IS NULL OR prev.has_search IS NOT TRUE"""
+
+
+def purchase_search_collisions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases that count as searches and whose revenue is lost."""
+    return kr.purchase_search_collisions(enriched_table(spark, tables_dir))
+
+
+PURCHASE_SEARCH_COLLISIONS_SQL = f"""WITH {ENRICHED_HITS_CTE}
+SELECT domain AS search_engine_domain, search_keyword, count(*) AS purchases,
+  CAST(coalesce(sum(coalesce({TO_INT_SQL.format(x="total_revenue")}, 0)), 0) AS BIGINT) AS lost_revenue
+FROM typed WHERE event_type = 'search' AND {TO_INT_SQL.format(x="event_list")} = 1 GROUP BY 1, 2"""
+
+
+def product_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, units and revenue per product over every product of every order."""
+    return kr.product_revenue(enriched_table(spark, tables_dir))
+
+
+PRODUCT_REVENUE_SQL = f"""WITH {ENRICHED_HITS_CTE}, p AS (
+  SELECT unnest(string_split(product_list, ',')) AS product FROM typed WHERE event_type = 'order complete'
+), f AS (
+  SELECT string_split(product, ';')[1] AS category, string_split(product, ';')[2] AS product_name,
+    string_split(product, ';')[3] AS quantity, string_split(product, ';')[4] AS amount FROM p
+)
+SELECT category, product_name, count(*) AS items,
+  CAST(coalesce(sum(CASE WHEN regexp_matches(quantity, '^[0-9]+$') THEN CAST(quantity AS HUGEINT) END), 0) AS BIGINT) AS units,
+  CAST(coalesce(sum(CASE WHEN regexp_matches(amount, '^-?[0-9]+(\\.[0-9]{{1,2}})?$') THEN CAST(amount AS DECIMAL(20, 2)) END), 0) AS DECIMAL(20, 2)) AS revenue
+FROM f GROUP BY 1, 2"""
+
+
+def self_referred_searches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited searches that came from the shop's own links."""
+    return kr.self_referred_searches(enriched_table(spark, tables_dir))
+
+
+SELF_REFERRED_SEARCHES_SQL = f"""WITH {RANKED_FUNNEL_CTE}, s AS (
+  SELECT *, coalesce(domain = {DOMAIN_SQL.format(url="page_url")}, false) AS is_self
+  FROM ranked WHERE event_type = 'search'
+), credit AS (
+  SELECT s.ip, s.rank, sum(coalesce(o.revenue, 0)) AS revenue
+  FROM s JOIN (SELECT * FROM ranked WHERE event_type = 'order complete') o ON s.ip = o.ip AND s.rank + 1 = o.rank
+  GROUP BY 1, 2
+), per AS (
+  SELECT s.domain, s.search_keyword, s.is_self, coalesce(credit.revenue, 0) AS rev
+  FROM s LEFT JOIN credit ON s.ip = credit.ip AND s.rank = credit.rank
+)
+SELECT domain AS search_engine_domain, search_keyword,
+  CAST(count(*) FILTER (WHERE is_self) AS BIGINT) AS self_searches,
+  CAST(coalesce(sum(rev) FILTER (WHERE is_self), 0) AS BIGINT) AS self_revenue,
+  CASE WHEN sum(rev) <> 0 THEN coalesce(sum(rev) FILTER (WHERE is_self), 0) / sum(rev) END AS share_of_keyword
+FROM per GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_self) > 0"""
+
+
+def search_to_order_delay_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between credited searches and their orders, per engine."""
+    return kr.search_to_order_delay(attr.search_order_matches(ranked_funnel(spark, tables_dir)))
+
+
+SECONDS_SQL = ("CASE WHEN regexp_matches({t}, '^[0-9]{{10}}$') THEN CAST({t} AS BIGINT) "
+               "WHEN regexp_matches({t}, '^[0-9]{{13}}$') THEN CAST({t} AS BIGINT) // 1000 END")
+
+SEARCH_TO_ORDER_DELAY_SQL = f"""WITH {MATCHES_CTE}, d AS (
+  SELECT domain, ({SECONDS_SQL.format(t="order_time")}) - ({SECONDS_SQL.format(t="search_time")}) AS delay
+  FROM matches WHERE order_rank IS NOT NULL
+)
+SELECT domain, count(*) AS pairs, count(delay) AS timed_pairs, min(delay) AS min_delay, max(delay) AS max_delay,
+  avg(delay) AS mean_delay FROM d GROUP BY 1"""
+
+
+def new_keywords_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First search day of each engine and keyword pair."""
+    return kr.new_keywords_daily(enriched_table(spark, tables_dir))
+
+
+NEW_KEYWORDS_DAILY_SQL = f"""WITH {ENRICHED_HITS_CTE}, d AS (
+  SELECT domain, search_keyword, {DAY_SQL.format(t="hit_time_gmt")} AS day FROM typed WHERE event_type = 'search'
+), f AS (SELECT domain, search_keyword, min(day) AS first_day FROM d WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT f.domain AS search_engine_domain, f.search_keyword, f.first_day, count(*) AS first_day_searches
+FROM f JOIN d ON f.domain = d.domain AND f.search_keyword = d.search_keyword AND f.first_day = d.day
+GROUP BY 1, 2, 3"""
+
+
+def engine_search_share_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each engine's share of the day's searches."""
+    return kr.engine_search_share_daily(enriched_table(spark, tables_dir))
+
+
+ENGINE_SEARCH_SHARE_DAILY_SQL = f"""WITH {ENRICHED_HITS_CTE}, d AS (
+  SELECT {DAY_SQL.format(t="hit_time_gmt")} AS search_day, domain FROM typed WHERE event_type = 'search'
+)
+SELECT search_day, domain AS search_engine_domain, count(*) AS searches,
+  count(*) / sum(count(*)) OVER (PARTITION BY search_day) AS share
+FROM d GROUP BY 1, 2"""
