@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import urllib.parse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +55,19 @@ def read_hits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**TSV_READ_OPTIONS).schema(HIT_SCHEMA).csv(path)
 
 
+def _uri_path(uri: Column) -> Column:
+    """The path part of a URI column, without scheme and authority."""
+    return F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def relative_key(file_path: Column, root_uri: str) -> Column:
     """Object key of a scanned file: its decoded path below ``root_uri``.
 
     Scanned paths are percent-encoded URIs; '+' is literal in a path, so it
     is protected before decoding.
     """
-    decoded = F.try_url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    prefix = root_uri.rstrip("/") + "/"
+    decoded = F.try_url_decode(F.replace(_uri_path(file_path), F.lit("+"), F.lit("%2B")))
+    prefix = urllib.parse.unquote(urllib.parse.urlparse(root_uri).path).rstrip("/") + "/"
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30))
 
 
