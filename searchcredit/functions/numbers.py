@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # digits with an optional fraction, at least one digit overall.
 INTEGER_TEXT = r"^[\s\x00-\x1f\x7f]*([+-]?)([0-9]*)(?:\.([0-9]*))?[\s\x00-\x1f\x7f]*$"
 
+# The sign and whole digits at the start of numeric text.
+LEADING_INTEGER = r"^[\s\x00-\x1f\x7f]*([+-]?[0-9]*)"
+
 # A plain decimal number: optional '-', digits, optional '.' and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?$"
 
@@ -24,13 +27,10 @@ def to_int(text: Column) -> Column:
     '250.99' gives 250, '-19.99' gives -19, '.5' gives 0 and '5.' gives 5.
     Text such as '', '1e3' or '2,499' and values beyond 32 bits give NULL.
     """
-    matches = F.regexp_like(text, F.lit(INTEGER_TEXT))
-    sign = F.regexp_extract(text, INTEGER_TEXT, 1)
-    whole = F.regexp_extract(text, INTEGER_TEXT, 2)
-    fraction = F.regexp_extract(text, INTEGER_TEXT, 3)
-    has_digit = (F.length(whole) + F.length(fraction)) > 0
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(matches & has_digit, F.concat(sign, digits).try_cast("int"))
+    matches = F.regexp_like(text, F.lit(INTEGER_TEXT)) & F.regexp_like(text, F.lit("[0-9]"))
+    lead = F.regexp_extract(text, LEADING_INTEGER, 1)
+    digits = F.when(F.regexp_like(lead, F.lit("[0-9]$")), lead).otherwise(F.concat(lead, F.lit("0")))
+    return F.when(matches, digits.try_cast("int"))
 
 
 def is_plain_decimal(text: Column) -> Column:

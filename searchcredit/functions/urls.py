@@ -64,10 +64,18 @@ def normalize_keyword(text: Column) -> Column:
 
 
 def search_keyword(url: Column) -> Column:
-    """Normalised keyword of ``url`` from its ``p`` parameter, else ``q``."""
+    """Normalised keyword of ``url`` from its ``p`` parameter, else ``q``.
+
+    URLs without any ``p=`` or ``q=`` text cannot hold either parameter and
+    skip the parsing.
+    """
     query = query_string(url)
     raw = F.coalesce(*[query_param(query, name) for name in KEYWORD_PARAMS])
-    return normalize_keyword(form_decode(raw))
+    maybe = None
+    for name in KEYWORD_PARAMS:
+        has = url.contains(name + "=")
+        maybe = has if maybe is None else maybe | has
+    return F.when(maybe, normalize_keyword(form_decode(raw)))
 
 
 def url_node(url: Column) -> Column:

@@ -62,14 +62,21 @@ def classify_hits(df: DataFrame) -> DataFrame:
     return df.withColumn("event_type", event_type_expr())
 
 
+def with_referrer_fields(df: DataFrame, url_col: str = "referrer") -> DataFrame:
+    """Add ``domain`` and ``search_keyword`` of a URL column, parsed once.
+
+    The pair comes out of a one-element generator, so filters on the event
+    type stay above it and the optimizer does not copy the URL parsing into
+    the filter: each referrer is parsed exactly once per row.
+    """
+    url = F.col(url_col)
+    parsed = F.struct(referrer_domain(url).alias("domain"), search_keyword(url).alias("search_keyword"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def enrich_hits(hits: DataFrame) -> DataFrame:
     """Product fields, domain, keyword and event type; one row per hit."""
-    return (
-        hits.transform(with_product_fields)
-        .transform(with_referrer_domain)
-        .transform(with_search_keyword)
-        .transform(classify_hits)
-    )
+    return hits.transform(with_product_fields).transform(with_referrer_fields).transform(classify_hits)
 
 
 def with_integer_revenue(df: DataFrame, column: str = "total_revenue", out: str = "revenue") -> DataFrame:
