@@ -361,3 +361,24 @@ ENGINE_SEARCH_SHARE_DAILY_SQL = f"""WITH {ENRICHED_HITS_CTE}, d AS (
 SELECT search_day, domain AS search_engine_domain, count(*) AS searches,
   count(*) / sum(count(*)) OVER (PARTITION BY search_day) AS share
 FROM d GROUP BY 1, 2"""
+
+
+# --- the join form and the SQL-view form of the same report ---------------
+
+
+def attribute_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report by the join form: each ranked search to its visitor's orders at rank + 1."""
+    ranked = ranked_funnel(spark, tables_dir)
+    return attr.sum_keyword_revenue(attr.attribute_orders(attr.search_events(ranked), attr.order_events(ranked)))
+
+
+ATTRIBUTE_ORDERS_SQL = KEYWORD_REVENUE_SQL
+
+
+def register_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report through SQL views of the ranked funnel, searches and orders."""
+    attr.register_views(ranked_funnel(spark, tables_dir))
+    return spark.sql(attr.VIEW_REPORT_SQL)
+
+
+REGISTER_VIEWS_SQL = KEYWORD_REVENUE_SQL
