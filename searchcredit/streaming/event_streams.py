@@ -23,13 +23,12 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
-def event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Event rows as Parquet files of them arrive in ``folder``."""
-    return (
-        spark.readStream.schema(EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .parquet(folder)
-    )
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Event rows as Parquet files of them arrive in ``folder`` (optionally capped per batch)."""
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -37,7 +36,7 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def stream_arrival_paths(
-    spark: SparkSession, events: str, table: str, checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None
+    spark: SparkSession, events: str, table: str, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """One run request per new-object notification, redeliveries dropped."""
     requests = pe.arrival_paths(event_stream(spark, events, files_per_batch)).dropDuplicates(["event_id"])
@@ -51,7 +50,7 @@ def stream_failure_notifications(
     watched_jobs: DataFrame,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Alert each failed run event of a watched job once, as it arrives."""
@@ -62,7 +61,7 @@ def stream_failure_notifications(
 
 
 def stream_job_outcomes(
-    spark: SparkSession, events: str, table: str, checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None
+    spark: SparkSession, events: str, table: str, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep each run's final state current as state events arrive.
 
