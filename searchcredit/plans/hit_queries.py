@@ -16,6 +16,7 @@ from searchcredit.operators import attribution as attr
 from searchcredit.operators import keyword_reports as kr
 from searchcredit.operators.enrich import PRODUCT_FIELDS, enrich_hits, with_product_fields
 from searchcredit.operators.ordering import with_position
+from searchcredit.operators.staging import stage_table
 from searchcredit.plans.sql_common import (
     DOMAIN_SQL,
     ENRICHED_HITS_CTE,
@@ -160,8 +161,9 @@ SELECT ip, hit_time_gmt, inbound_key, event_type, domain, search_keyword, revenu
 
 
 def ranked_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    funnel = attr.funnel_events(enriched_table(spark, tables_dir))
-    return attr.rank_visitor_events(funnel)
+    """Ranked funnel rows, written once because reports read them in several branches."""
+    funnel = attr.funnel_events(enriched_table(spark, tables_dir)).select(*FUNNEL_COLUMNS)
+    return stage_table(attr.rank_visitor_events(funnel), "ranked-funnel")
 
 
 def search_order_matches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
