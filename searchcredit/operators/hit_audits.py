@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchcredit.functions.numbers import PLAIN_DECIMAL
-from searchcredit.functions.times import hit_day, hit_epoch_millis, hit_epoch_seconds
+from searchcredit.functions.numbers import PLAIN_DECIMAL, to_int
+from searchcredit.functions.times import hit_day, hit_epoch_millis
 from searchcredit.functions.urls import referrer_domain
 from searchcredit.operators.enrich import ORDER, SEARCH
 from searchcredit.sources.hit_log import LOG_COLUMNS
@@ -216,8 +216,6 @@ def page_views_daily(hits: DataFrame) -> DataFrame:
 
 def file_revenue_reconciliation(enriched: DataFrame, file_report: DataFrame) -> DataFrame:
     """Per file: order revenue present versus revenue its report credits."""
-    from searchcredit.functions.numbers import to_int
-
     typed = enriched.select(
         "inbound_key",
         (F.col("event_type") == SEARCH).alias("is_search"),
@@ -305,11 +303,3 @@ def visitor_sessions(enriched: DataFrame, gap_seconds: int = 1800, bucket_second
         F.sum("searches").cast("long").alias("searches"),
         F.sum("orders").cast("long").alias("orders"),
     ).select("ip", "session_start", "session_end", "hits", "searches", "orders")
-
-
-def with_hit_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", hit_day(F.col("hit_time_gmt")))
-
-
-def hit_seconds(df: DataFrame) -> DataFrame:
-    return df.withColumn("hit_seconds", hit_epoch_seconds(F.col("hit_time_gmt")))

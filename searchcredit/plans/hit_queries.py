@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.functions.numbers import to_int
+from searchcredit.functions.urls import referrer_domain, search_keyword
 from searchcredit.operators import attribution as attr
 from searchcredit.operators import keyword_reports as kr
 from searchcredit.operators.enrich import PRODUCT_FIELDS, enrich_hits, with_product_fields
@@ -75,13 +76,7 @@ SELECT * FROM typed"""
 def referrer_domains_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host of every distinct referrer, as the report names search engines."""
     refs = hits_table(spark, tables_dir).select("referrer").distinct()
-    return refs.transform(lambda d: d.withColumn("domain", _domain("referrer")))
-
-
-def _domain(name: str):
-    from searchcredit.functions.urls import referrer_domain
-
-    return referrer_domain(F.col(name))
+    return refs.withColumn("domain", referrer_domain(F.col("referrer")))
 
 
 REFERRER_DOMAINS_SQL = f"""SELECT referrer, {DOMAIN_SQL.format(url="referrer")} AS domain
@@ -90,8 +85,6 @@ FROM (SELECT DISTINCT referrer FROM hits)"""
 
 def search_keywords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised keyword of every distinct referrer."""
-    from searchcredit.functions.urls import search_keyword
-
     refs = hits_table(spark, tables_dir).select("referrer").distinct()
     return refs.withColumn("search_keyword", search_keyword(F.col("referrer")))
 

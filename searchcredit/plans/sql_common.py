@@ -1,4 +1,4 @@
-"""Shared SQL text for the reference queries that the tests run in DuckDB.
+"""Shared SQL text for the plain-SQL restatements that the tests run in DuckDB.
 
 These statements restate, in plain SQL over the stored tables, what the
 Spark jobs compute, so the tests can check the jobs against an independent
@@ -62,7 +62,7 @@ ENRICHED_HITS_CTE = f"""enriched AS (
   FROM enriched
 )"""
 
-# Funnel rows ranked within each visitor, by the reference's rank rule.
+# Funnel rows ranked within each visitor: rank() over the time text, NULL first.
 RANKED_FUNNEL_CTE = f"""{ENRICHED_HITS_CTE}, funnel AS (
   SELECT ip, hit_time_gmt, inbound_key, event_type,
     domain, search_keyword, geo_country, page_url,

@@ -8,11 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from searchcredit.plans import jobs
 from searchcredit.sources.hit_log import read_hits, read_landed_hits
-from searchcredit.sources.report_sink import read_report
 from searchcredit.streaming import event_streams as es
 from searchcredit.streaming import file_reports as fr
 
