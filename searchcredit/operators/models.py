@@ -29,7 +29,8 @@ from searchcredit.operators.staging import stage_table
 
 def search_outcomes(enriched: DataFrame) -> DataFrame:
     """Every search hit with its features and whether an order was credited to it."""
-    funnel = attr.funnel_events(enriched.withColumn("hour", F.floor(hit_epoch_seconds(F.col("hit_time_gmt")) % 86400 / 3600)))
+    with_hour = enriched.withColumn("hour", F.floor(hit_epoch_seconds(F.col("hit_time_gmt")) % 86400 / 3600))
+    funnel = attr.staged_funnel(with_hour, ["domain", "search_keyword", "geo_country", "hour"])
     searches = funnel.filter(F.col("event_type") == SEARCH).select(
         "ip", "hit_time_gmt", "domain", "search_keyword", "geo_country", "hour"
     )
@@ -160,7 +161,7 @@ def journey_transitions(enriched: DataFrame) -> DataFrame:
     its search engine.  A journey starts at the visitor's first step or after
     a conversion, and one not ended by a conversion ends in the null state.
     """
-    funnel = attr.funnel_events(enriched).filter(F.col("ip").isNotNull())
+    funnel = attr.staged_funnel(enriched, ["domain"]).filter(F.col("ip").isNotNull())
     steps = attr.time_steps(funnel, carry=["domain"])
     state = F.when(F.col("orders") > 0, F.lit(CONVERSION)).otherwise(F.col("domain"))
     prev_state = F.when(F.col("prev").isNull() | (F.col("prev.orders") > 0), F.lit(START)).otherwise(

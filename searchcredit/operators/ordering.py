@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchcredit.operators.staging import stage_table
+
 # Bits of monotonically_increasing_id() that count rows within a partition.
 _ROW_BITS = 33
 
@@ -19,7 +21,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     all earlier partitions.  Only the per-partition counts (one row per
     partition) are combined in a window, so no task sees all rows.
     """
-    sorted_rows = df.orderBy(*order).select(
+    # The input is read by the count pass and the numbering pass; write it once.
+    sorted_rows = stage_table(df, "positioned").orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
