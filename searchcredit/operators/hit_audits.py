@@ -14,6 +14,7 @@ from searchcredit.functions.numbers import PLAIN_DECIMAL, to_int
 from searchcredit.functions.times import hit_day, hit_epoch_millis
 from searchcredit.functions.urls import referrer_domain
 from searchcredit.operators.enrich import ORDER, SEARCH
+from searchcredit.operators.staging import stage_table
 from searchcredit.sources.hit_log import LOG_COLUMNS
 
 HIT_PREFIX = "landing/hitdata/"
@@ -98,14 +99,16 @@ def repeated_file_content(hits: DataFrame) -> DataFrame:
     work follows the number of overlapping file pairs, not line copies.
     """
     file_rows = hits.select(*LOG_COLUMNS, "inbound_key").distinct()
-    sizes = file_rows.groupBy("inbound_key").agg(F.count(F.lit(1)).alias("rows"))
-    file_sets = (
-        file_rows.groupBy(*LOG_COLUMNS)
-        .agg(F.array_sort(F.collect_list("inbound_key")).alias("files"))
-        .filter(F.size("files") >= 2)
-        .groupBy("files")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    # One row per distinct line: the sorted files holding it.  Written once,
+    # it gives both the content sizes and the overlaps from a single scan.
+    holders = stage_table(
+        file_rows.groupBy(*LOG_COLUMNS).agg(F.array_sort(F.collect_list("inbound_key")).alias("files")).select("files"),
+        "line-files",
     )
+    sizes = holders.select(F.explode("files").alias("inbound_key")).groupBy("inbound_key").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    file_sets = holders.filter(F.size("files") >= 2).groupBy("files").agg(F.count(F.lit(1)).alias("shared"))
     pairs = file_sets.select(
         F.explode(
             F.flatten(
@@ -264,6 +267,8 @@ def visitor_sessions(enriched: DataFrame, gap_seconds: int = 1800, bucket_second
         )
         .withColumn("bucket", F.floor(F.col("t") / (bucket_seconds * 1000)))
     )
+    # The steps feed the bucket windows and two bucket summaries; write them once.
+    steps = stage_table(steps, "visit-steps")
     in_bucket = Window.partitionBy("ip", "bucket").orderBy("t")
     across = Window.partitionBy("ip").orderBy("bucket")
     local = steps.withColumn("prev_t", F.lag("t").over(in_bucket))
