@@ -85,6 +85,8 @@ def test_header_only_log_gives_header_only_report(spark, scratch):
     write(src, [])
     rows = jobs.run_report(spark, src, os.path.join(scratch, "out"), dt.date(2026, 3, 1)).collect()
     assert rows == []
+    published = os.path.join(scratch, "out", "2026-03-01", "2026-03-01_SearchKeywordPerformance.tab")
+    assert open(published, encoding="utf-8").read() == "search_engine_domain\tsearch_keyword\trevenue\n"
 
 
 def test_landed_keys_are_recovered(spark, scratch):
