@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 # Optional surrounding blanks or control characters, an optional sign,
 # digits with an optional fraction, at least one digit overall.
-INTEGER_TEXT = r"^[\s\x00-\x1f\x7f]*([+-]?)([0-9]*)(?:\.([0-9]*))?[\s\x00-\x1f\x7f]*$"
+INTEGER_TEXT = r"^[\s\x00-\x1f\x7f]*([+-]?)([0-9]*)(?:\.([0-9]*))?[\s\x00-\x1f\x7f]*\z"
 
 # The sign and whole digits at the start of numeric text.
 LEADING_INTEGER = r"^[\s\x00-\x1f\x7f]*([+-]?[0-9]*)"
 
 # A plain decimal number: optional '-', digits, optional '.' and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 # A money amount with at most two decimals.
-MONEY_TEXT = r"^-?[0-9]+(?:\.[0-9]{1,2})?$"
+MONEY_TEXT = r"^-?[0-9]+(?:\.[0-9]{1,2})?\z"
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def to_int(text: Column) -> Column:

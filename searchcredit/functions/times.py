@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_TEXT = r"^[0-9]{10}$"
-MILLIS_TEXT = r"^[0-9]{13}$"
+SECONDS_TEXT = r"^[0-9]{10}\z"
+MILLIS_TEXT = r"^[0-9]{13}\z"
 
 
 def hit_epoch_millis(hit_time: Column) -> Column:

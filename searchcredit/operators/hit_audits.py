@@ -21,7 +21,7 @@ HIT_PREFIX = "landing/hitdata/"
 REJECTED_PREFIX = "errors/"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 _H = r"[0-9A-Fa-f]{1,4}"
 _V4 = rf"{_OCTET}(\.{_OCTET}){{3}}"
 IPV6_PATTERN = (
@@ -38,7 +38,7 @@ IPV6_PATTERN = (
     rf"|({_H}:){{6}}{_V4}"
     rf"|::({_H}:){{0,5}}{_V4}"
     rf"|({_H}:){{1,5}}:({_H}:){{0,4}}{_V4}"
-    r")$"
+    r")\z"
 )
 
 
@@ -58,7 +58,7 @@ def hit_problems(hits: DataFrame) -> Column:
         return (F.size(pieces) < 4) | ~((fourth == "") | F.regexp_like(fourth, F.lit(PLAIN_DECIMAL)))
 
     checks = [
-        F.when(~F.coalesce(F.regexp_like(F.col("hit_time_gmt"), F.lit(r"^[0-9]{10}$")), F.lit(False)), F.lit("hit_time")),
+        F.when(~F.coalesce(F.regexp_like(F.col("hit_time_gmt"), F.lit(r"^[0-9]{10}\z")), F.lit(False)), F.lit("hit_time")),
         F.when(F.col("date_time").isNull(), F.lit("date_time")),
         F.when(
             ip.isNull() | ~(F.regexp_like(ip, F.lit(IPV4_PATTERN)) | F.regexp_like(ip, F.lit(IPV6_PATTERN))),
@@ -66,7 +66,7 @@ def hit_problems(hits: DataFrame) -> Column:
         ),
         F.when(
             F.col("event_list").isNotNull()
-            & F.exists(F.split(F.col("event_list"), ","), lambda e: ~F.regexp_like(e, F.lit(r"^[0-9]+$"))),
+            & F.exists(F.split(F.col("event_list"), ","), lambda e: ~F.regexp_like(e, F.lit(r"^[0-9]+\z"))),
             F.lit("event_list"),
         ),
         F.when(F.col("product_list").isNotNull() & F.exists(products, bad_product), F.lit("product_list")),
@@ -180,7 +180,7 @@ def busy_visitors(spark: SparkSession, enriched: DataFrame, k: int = 20) -> Data
 def hit_time_width_audit(hits: DataFrame) -> DataFrame:
     """Per file: hit times that are NULL, 10 digits, or another width."""
     t = F.col("hit_time_gmt")
-    ten = F.coalesce(F.regexp_like(t, F.lit(r"^[0-9]{10}$")), F.lit(False))
+    ten = F.coalesce(F.regexp_like(t, F.lit(r"^[0-9]{10}\z")), F.lit(False))
     return hits.groupBy("inbound_key").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(t.isNull(), 1)).alias("null_times"),

@@ -76,6 +76,8 @@ INTEGER_CASES = [
     ("-2147483648", -2147483648),
     ("2147483648", None),
     ("-", None),
+    ("5\n", 5),
+    ("12\n3", None),
     (".", None),
     (None, None),
 ]
@@ -101,7 +103,7 @@ def test_to_int_ignores_ansi_mode(spark):
 
 
 def test_hit_time_widths(spark):
-    df = spark.createDataFrame([("1772323243",), ("1772323243999",), ("999",), (None,)], "t string")
+    df = spark.createDataFrame([("1772323243",), ("1772323243999",), ("999",), (None,), ("1772323243\n",)], "t string")
     rows = df.select(hit_epoch_seconds(F.col("t")).alias("s"), hit_day(F.col("t")).alias("d")).collect()
-    assert [r["s"] for r in rows] == [1772323243, 1772323243, None, None]
+    assert [r["s"] for r in rows] == [1772323243, 1772323243, None, None, None]
     assert [str(r["d"]) for r in rows[:2]] == ["2026-03-01", "2026-03-01"]
