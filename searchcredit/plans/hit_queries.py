@@ -358,6 +358,30 @@ SELECT search_day, domain AS search_engine_domain, count(*) AS searches,
 FROM d GROUP BY 1, 2"""
 
 
+def engine_keyword_trends_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week searches and credited revenue per engine and keyword."""
+    return kr.engine_keyword_trends(enriched_table(spark, tables_dir))
+
+
+ENGINE_KEYWORD_TRENDS_SQL = f"""WITH {RANKED_FUNNEL_CTE}, s AS (
+  SELECT * FROM ranked WHERE event_type = 'search'
+), credit AS (
+  SELECT s.ip, s.rank, coalesce(sum(coalesce(o.revenue, 0)), 0) AS revenue
+  FROM s JOIN (SELECT * FROM ranked WHERE event_type = 'order complete') o ON s.ip = o.ip AND s.rank + 1 = o.rank
+  GROUP BY 1, 2
+), w AS (
+  SELECT CAST(date_trunc('week', {DAY_SQL.format(t="s.hit_time_gmt")}) AS DATE) AS week_start,
+    s.domain, s.search_keyword, count(*) AS searches, CAST(sum(coalesce(credit.revenue, 0)) AS BIGINT) AS revenue
+  FROM s LEFT JOIN credit ON s.ip = credit.ip AND s.rank = credit.rank
+  GROUP BY 1, 2, 3
+)
+SELECT w.week_start, w.domain AS search_engine_domain, w.search_keyword, w.searches, w.revenue,
+  coalesce(p.searches, 0) AS prev_searches, coalesce(p.revenue, 0) AS prev_revenue,
+  w.searches - coalesce(p.searches, 0) AS search_change, w.revenue - coalesce(p.revenue, 0) AS revenue_change
+FROM w LEFT JOIN w p ON p.week_start + INTERVAL 7 DAY = w.week_start
+  AND p.domain IS NOT DISTINCT FROM w.domain AND p.search_keyword IS NOT DISTINCT FROM w.search_keyword"""
+
+
 # --- the join form and the SQL-view form of the same report ---------------
 
 
