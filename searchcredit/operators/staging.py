@@ -1,25 +1,34 @@
-"""Materialising an intermediate table once so that several branches share it.
+"""Intermediate tables written once below the session's shared folder.
 
 A plan that reads the same enriched funnel in several branches would scan
 and parse the hit log once per branch.  Writing the (narrow) funnel once as
-Parquet below the session's shared checkpoint folder and reading it back
-gives one scan of the log, cuts the lineage, and survives executor loss.
+Parquet below ``spark.checkpoint.dir`` and reading it back gives one scan of
+the log, cuts the lineage, and survives the loss of executors.
+
+Results never depend on staging: without a shared folder ``stage_table``
+keeps the plain lineage.  Loops that must cut their lineage ask for a
+``Workspace`` instead, which needs a folder.  ``remove_staged_tables``
+removes what this process has staged, once its results have been written.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, else its table warehouse."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    """The folder that the driver and all executors share, if one is set."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def stage_table(df: DataFrame, label: str) -> DataFrame:
@@ -27,11 +36,56 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
     Streams and sessions without a shared folder keep the plain lineage.
     """
-    if df.isStreaming:
-        return df
-    base = shared_folder(df.sparkSession)
+    base = None if df.isStreaming else shared_folder(df.sparkSession)
     if not base:
         return df
     path = f"{base.rstrip('/')}/searchcredit-stage/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _staged.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_staged_tables(spark: SparkSession) -> None:
+    """Remove every table that this process has staged.
+
+    Call it after the results have been written: DataFrames that still read
+    a staged table fail afterwards.
+    """
+    while _staged:
+        _delete(spark, _staged.pop())
+
+
+class Workspace:
+    """Named intermediate tables of one iterative job.
+
+    The folder lies below the session's shared folder.  Where none is set, a
+    session with a local master gets a new temporary one; on a cluster that
+    is an error, since executors could not see each other's files.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        base = shared_folder(spark)
+        if not base:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            base = tempfile.mkdtemp(prefix="searchcredit-")
+            spark.sparkContext.setCheckpointDir(base)
+        self.spark = spark
+        self.folder = f"{base.rstrip('/')}/searchcredit-stage/{label}-{uuid.uuid4().hex}"
+        _staged.append(self.folder)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and read it back.
+
+        Spark removes the shuffle files of a finished write only when the
+        driver collects its garbage, which is asked for here, as they would
+        fill the disks of a long job.
+        """
+        df.write.parquet(f"{self.folder}/{name}")
+        self.spark._jvm.System.gc()
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that nothing reads any more."""
+        for name in names:
+            _delete(self.spark, f"{self.folder}/{name}")
