@@ -28,7 +28,7 @@ from searchcredit.llm.suffix_order import suffix_array
 from searchcredit.operators.staging import Workspace
 
 PASSAGE = 400
-GRAM = 60
+GRAM = 40
 CROWD = 4000
 _SORT_BYTES = 100_000
 _PLACE = np.uint64(32)
@@ -170,22 +170,26 @@ def repeated_spans(rows: DataFrame, length: int = PASSAGE) -> DataFrame:
     """
     space = Workspace(rows.sparkSession, "shared-passages")
     anchors = space.stage(_anchors(rows, length), "anchors")
-    grams = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    grams = space.stage(grams.filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed")), "grams")
+    grams = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
     again = space.stage(anchors.join(grams, "gram"), "repeated")
     space.drop("anchors")
-    found = again.filter("not mixed").select("key", "start", "end")
-    mixed = again.filter("mixed")
     # The columns of "first" come from one row, as none of them is ever null.
-    kinds = mixed.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("key", "start", "end")))
+    kinds = again.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("key", "start", "end")))
     kinds = space.stage(kinds.withColumn("copied", F.col("n") > 1), "kinds")
-    copied = mixed.join(kinds.filter("copied").select("gram", "whole"), ["gram", "whole"]).select("key", "start", "end")
-    crowds = space.stage(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD).select("gram"), "crowds")
-    alone = space.stage(_sorted_passages(_cut(rows, kinds.join(crowds, "gram", "left_anti")), length), "sorted")
-    found = found.union(copied).union(alone)
+    copied = again.join(kinds.filter("copied").select("gram", "whole"), ["gram", "whole"]).select("key", "start", "end")
+    found = space.stage(copied.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "copied").select("key", F.inline("spans"))
+    space.drop("repeated")
+    # Only stretches without a copy are still open; their anchors tell what they may share.
+    counts = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("copied")).alias("open"))
+    counts = space.stage(counts.filter("open > 0"), "open")
+    crowds = counts.filter(F.col("n") > CROWD).select("gram")
+    few = kinds.join(counts.filter(F.col("n") <= CROWD).select("gram"), "gram")
+    found = found.union(space.stage(_sorted_passages(_cut(rows, few), length), "sorted"))
     if not crowds.isEmpty():
         found = found.union(_counted_passages(_cut(rows, kinds.join(crowds, "gram")), length, space))
-    return space.stage(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    spans = space.stage(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    space.drop("kinds", "copied", "open", "sorted")
+    return spans
 
 
 def remove_shared_passages(docs: DataFrame, length: int = PASSAGE, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
