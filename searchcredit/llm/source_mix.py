@@ -15,11 +15,10 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.operators.staging import Workspace
+from searchcredit.operators.staging import Workspace, broadcast_if_small
 
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
-BROADCAST_ROWS = 50_000
 SHORT_SHARE = 3
 _BITS = 8
 _LEVELS = 7
@@ -97,11 +96,6 @@ def cheapest_flow(patterns: dict[tuple, int], quotas: dict, max_repeats: int = M
     return given
 
 
-def _bounded(rows: DataFrame, count: int) -> DataFrame:
-    """``rows`` marked for broadcast while their known count is small."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def _cut_points(narrow: DataFrame, needs: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
     """Per pattern the order value below which documents fit into the need.
 
@@ -118,7 +112,7 @@ def _cut_points(narrow: DataFrame, needs: dict[str, int]) -> tuple[dict[str, int
         at = narrow.sparkSession.createDataFrame([(k, cuts[k] >> (shift + _BITS)) for k in open_], "pattern string, prefix long")
         sums = (
             narrow.withColumn("prefix", F.shiftright("place", shift + _BITS))
-            .join(_bounded(at, len(open_)), ["pattern", "prefix"])
+            .join(broadcast_if_small(at, len(open_)), ["pattern", "prefix"])
             .groupBy("pattern", F.shiftright("place", shift).bitwiseAND((1 << _BITS) - 1).alias("digit"))
             .agg(F.sum("size").alias("size"))
         )
@@ -185,11 +179,11 @@ def mix_sources(
         return spark.createDataFrame(rows, "pattern string, full int, cut long, short long, short_cut long")
 
     is_short = (F.col("place") >= F.col("cut")) & (F.col("size") <= F.col("short"))
-    rest = narrow.join(_bounded(table({}), len(full)), "pattern").filter(is_short).select("pattern", "size", "place")
+    rest = narrow.join(broadcast_if_small(table({}), len(full)), "pattern").filter(is_short).select("pattern", "size", "place")
     short_cuts, _ = _cut_points(rest, {k: missing[k] for k in short})
     extra = (F.col("place") < F.col("cut")) | (is_short & (F.col("place") < F.col("short_cut")))
     times = F.when(F.col("size") > 0, F.col("full") + extra.cast("int")).otherwise(0)
-    out = marked.join(_bounded(table(short_cuts), len(full)), "pattern").withColumn("times", times)
+    out = marked.join(broadcast_if_small(table(short_cuts), len(full)), "pattern").withColumn("times", times)
     return out.select("row", "times", "size", "members"), sizes, targets
 
 
@@ -203,6 +197,6 @@ def source_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = F.col("row.source")
     return (
         mixed.withColumns({"no_source": source.isNull(), "name": F.coalesce(source, F.lit(""))})
-        .join(_bounded(facts, len(sizes)), ["no_source", "name"])
+        .join(broadcast_if_small(facts, len(sizes)), ["no_source", "name"])
         .select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).cast("long").alias("taken"))
     )

@@ -44,8 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.filter("a is not null and b is not null").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     )
-    loops = oriented.filter("u = v")
-    current = space.stage(oriented.filter("u > v").distinct(), "links-0")
+    given = space.stage(oriented.distinct(), "given")
+    loops = given.filter("u = v")
+    current = space.stage(given.filter("u > v"), "links-0")
     before, step = _signature(current), 0
     while before[0]:
         step += 1

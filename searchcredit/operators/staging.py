@@ -17,6 +17,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Narrow rows (tens of bytes each) that every executor can hold beside its work.
+BROADCAST_ROWS = 500_000
 
 _staged: list[str] = []
 
@@ -31,6 +35,16 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast if it has few rows; otherwise joins shuffle it.
+
+    ``rows`` spares the count where the caller knows it.  Meant for narrow
+    rows; where they hold lists, pass the number of list items.
+    """
+    rows = df.count() if rows is None else rows
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared folder and read it back.
 
