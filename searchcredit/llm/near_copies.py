@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from searchcredit.llm.batches import pieces, texts_of
 from searchcredit.llm.shingles import mix, shingle_hashes, word_hashes
 from searchcredit.operators.components import connected_components
-from searchcredit.operators.staging import Workspace
+from searchcredit.operators.staging import Workspace, broadcast_if_small
 
 SIMILARITY = 0.8
 RECALL = 0.99999
@@ -177,7 +177,7 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (set_key, doc_id and more) with the shingles of that document."""
     rest = [c for c in wanted.columns if c != "doc_id"]
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    rows = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select(*rest, "text")
+    rows = texts.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("text_id"))).select(*rest, "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -207,7 +207,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     sets = described.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"))
     members = space.stage(components.join(sets, "set_key"), "members")
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
-    found = space.stage(_links_in_components(_with_shingles(docs, members.join(blocks, "component")), similarity), "links")
+    members = space.stage(members.join(blocks, "component"), "sized-members")
+    found = space.stage(_links_in_components(_with_shingles(docs, members), similarity), "links")
     classes = connected_components(found.filter("set_key != tie").select(F.col("set_key").alias("a"), F.col("tie").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))
     facts = space.stage(
