@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from searchcredit.llm.batches import pieces
 from searchcredit.llm.shingles import text_sums, window_hashes
 from searchcredit.llm.suffix_order import suffix_array
-from searchcredit.operators.staging import Workspace
+from searchcredit.operators.staging import Workspace, broadcast_if_small
 
 PASSAGE = 400
 GRAM = 40
 CROWD = 4000
 _SORT_BYTES = 100_000
 _PLACE = np.uint64(32)
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _least_places(hashes: np.ndarray, width: int, count: int) -> np.ndarray:
@@ -45,16 +46,18 @@ def _least_places(hashes: np.ndarray, width: int, count: int) -> np.ndarray:
 
 
 def anchored_stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """All stretches: text, anchor hash, hash of the stretch, start and end.
+    """All stretches: text, anchor hash, hash of the stretch, start, end, uses and reach.
 
     A stretch holds the neighbouring passages of ``length`` bytes that have
-    the same anchor.
+    the same anchor.  In text that repeats a few bytes over and over, equal
+    stretches follow one another; they come as one with the number of its uses
+    and the end of the last.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     counts = np.maximum(sizes - length + 1, 0)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if not counts.any():
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, *[np.int64] * 4))
     sums, gram = text_sums(data), min(GRAM, length)
     hashes = window_hashes(sums, np.arange(len(data) - gram + 1), gram)
     least = _least_places(hashes, length - gram + 1, len(data) - length + 1)
@@ -66,7 +69,11 @@ def anchored_stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...
     last = np.append(first[1:], len(text)) - 1
     start, end, text = place[first], place[last] + length, text[first]
     whole = window_hashes(sums, start, end - start) + (anchor[first] - start).astype(np.uint64)
-    return text, hashes[anchor[first]], whole, start - base[text], end - base[text]
+    grams = hashes[anchor[first]]
+    new = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (whole[1:] != whole[:-1]) | (text[1:] != text[:-1])]))
+    uses = np.diff(np.append(new, len(text)))
+    start, end, reach = (x - base[text] for x in (start, end, end))
+    return text[new], grams[new], whole[new], start[new], end[new], uses, reach[new + uses - 1]
 
 
 def repeated_passages(stretches: list[bytes], copied: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,13 +109,13 @@ def _runs(owner: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray
 def _anchors(rows: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            text, gram, whole, start, end = anchored_stretches(piece.column("text").to_pylist(), length)
+            text, gram, whole, *numbers = anchored_stretches(piece.column("text").to_pylist(), length)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("key").take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                names=["key", "gram", "whole", "start", "end"],
+                [piece.column("key").take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers)],
+                names=["key", "gram", "whole", "start", "end", "uses", "reach"],
             )
 
-    return rows.mapInArrow(find, "key long, gram long, whole long, start int, end int")
+    return rows.mapInArrow(find, "key long, gram long, whole long, start int, end int, uses int, reach int")
 
 
 def _cut(rows: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -162,33 +169,54 @@ def _counted_passages(cut: DataFrame, length: int, space: Workspace) -> DataFram
     return passages.join(again, ["gram", "code"]).select("key", "start", (F.col("start") + length).alias("end"))
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """``found`` with overlapping and touching spans joined."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for spans in batch.column("spans").to_pylist():
+                runs: list[dict[str, int]] = []
+                for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
+                    if runs and span["start"] <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                    else:
+                        runs.append(span)
+                merged.append(runs)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(merged, _SPANS)], names=["key", "spans"])
+
+    return found.mapInArrow(merge, "key long, spans array<struct<start:int,end:int>>")
+
+
 def repeated_spans(rows: DataFrame, length: int = PASSAGE) -> DataFrame:
     """(key, spans) of all bytes in passages that also start anywhere else.
 
-    ``rows`` has a key and the text as bytes.  Spans are (start, end) and
-    may overlap.
+    ``rows`` has a key and the text as bytes.  Spans are (start, end), in
+    order and apart from each other.
     """
     space = Workspace(rows.sparkSession, "shared-passages")
     anchors = space.stage(_anchors(rows, length), "anchors")
-    grams = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    grams = anchors.groupBy("gram").agg(F.sum("uses").alias("n")).filter("n > 1").select("gram")
+    # Written first, so that the join can split an anchor that stands in a large share of all texts.
+    grams = space.stage(grams, "grams")
     again = space.stage(anchors.join(grams, "gram"), "repeated")
-    space.drop("anchors")
+    space.drop("anchors", "grams")
     # The columns of "first" come from one row, as none of them is ever null.
-    kinds = again.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("key", "start", "end")))
+    kinds = again.groupBy("gram", "whole").agg(F.sum("uses").alias("n"), *(F.first(c).alias(c) for c in ("key", "start", "end")))
     kinds = space.stage(kinds.withColumn("copied", F.col("n") > 1), "kinds")
-    copied = again.join(kinds.filter("copied").select("gram", "whole"), ["gram", "whole"]).select("key", "start", "end")
+    copied = again.join(kinds.filter("copied").select("gram", "whole"), ["gram", "whole"]).select("key", "start", F.col("reach").alias("end"))
     found = space.stage(copied.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "copied").select("key", F.inline("spans"))
     space.drop("repeated")
     # Only stretches without a copy are still open; their anchors tell what they may share.
     counts = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("copied")).alias("open"))
     counts = space.stage(counts.filter("open > 0"), "open")
     crowds = counts.filter(F.col("n") > CROWD).select("gram")
-    few = kinds.join(counts.filter(F.col("n") <= CROWD).select("gram"), "gram")
+    few = space.stage(kinds.join(counts.filter(F.col("n") <= CROWD).select("gram"), "gram"), "few")
     found = found.union(space.stage(_sorted_passages(_cut(rows, few), length), "sorted"))
     if not crowds.isEmpty():
         found = found.union(_counted_passages(_cut(rows, kinds.join(crowds, "gram")), length, space))
-    spans = space.stage(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
-    space.drop("kinds", "copied", "open", "sorted")
+    spans = space.stage(_merged(found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))), "spans")
+    space.drop("kinds", "copied", "open", "few", "sorted")
     return spans
 
 
@@ -204,6 +232,7 @@ def remove_shared_passages(docs: DataFrame, length: int = PASSAGE, text_col: str
     body = F.coalesce(docs[text_col], F.lit("")).cast("binary")
     key = F.xxhash64(docs[id_col], docs[text_col])
     spans = repeated_spans(docs.select(key.alias("key"), body.alias("text")), length)
+    spans = broadcast_if_small(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
     kept = [docs[c] for c in docs.columns if c not in (text_col, "kept", "removed")]
     joined = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), key.alias("key"), body.alias("text")).join(spans, "key", "left").drop("key")
 
@@ -211,17 +240,11 @@ def remove_shared_passages(docs: DataFrame, length: int = PASSAGE, text_col: str
         for piece in pieces(batches):
             left, removed = [], []
             for text, found in zip(piece.column("text").to_pylist(), piece.column("spans").to_pylist(), strict=True):
-                runs: list[dict[str, int]] = []
-                for span in sorted(found or [], key=lambda s: (s["start"], s["end"])):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                    else:
-                        runs.append(dict(span))
+                runs = found or []
                 edges = [0, *(x for r in runs for x in (r["start"], r["end"])), len(text)]
                 left.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append(runs)
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(left, pa.binary()), pa.array(removed, kind)], names=["row", "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(left, pa.binary()), pa.array(removed, _SPANS)], names=["row", "kept", "removed"])
 
     row = joined.schema["row"].dataType.simpleString()
     out = joined.mapInArrow(remove, f"row {row}, kept binary, removed array<struct<start:int,end:int>>")
