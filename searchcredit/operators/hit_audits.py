@@ -37,14 +37,14 @@ IPV6_PATTERN = (
     rf"|:((:{_H}){{1,7}}|:)"
     rf"|({_H}:){{6}}{_V4}"
     rf"|::({_H}:){{0,5}}{_V4}"
-    rf"|({_H}:){{1,5}}:({_H}:){{0,4}}{_V4}"
-    r")\z"
+    + "".join(rf"|({_H}:){{{n}}}:({_H}:){{0,{5 - n}}}{_V4}" for n in range(1, 6))
+    + r")\z"
 )
 
 
-def ntz_epoch_millis(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp without zone, read as UTC."""
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def ntz_epoch_micros(ts: Column) -> Column:
+    """Epoch microseconds of a timestamp without zone, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def hit_problems(hits: DataFrame) -> Column:
@@ -136,15 +136,15 @@ def late_hits(hits: DataFrame, inbound_files: DataFrame) -> DataFrame:
     per_time = hits.groupBy("inbound_key", hit_epoch_millis(F.col("hit_time_gmt")).alias("hit_ms")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    files = inbound_files.select("inbound_key", "landed_at", ntz_epoch_millis(F.col("landed_at")).alias("landed_ms"))
+    files = inbound_files.select("inbound_key", "landed_at", ntz_epoch_micros(F.col("landed_at")).alias("landed_us"))
     joined = per_time.join(files, "inbound_key", "left")
-    delay_ms = F.col("landed_ms") - F.col("hit_ms")
+    delay_us = F.col("landed_us") - F.col("hit_ms") * 1000
     return joined.groupBy("inbound_key").agg(
         F.any_value("landed_at").alias("landed_at"),
         F.sum("n").cast("long").alias("hits"),
         F.coalesce(F.sum(F.when(F.col("hit_ms").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("timed_hits"),
-        F.coalesce(F.sum(F.when(delay_ms > 86_400_000, F.col("n"))), F.lit(0)).cast("long").alias("late_hits"),
-        F.max(F.expr("(landed_ms - hit_ms) div 1000")).cast("long").alias("max_delay_seconds"),
+        F.coalesce(F.sum(F.when(delay_us > 86_400_000_000, F.col("n"))), F.lit(0)).cast("long").alias("late_hits"),
+        F.max(F.expr("(landed_us - hit_ms * 1000) div 1000000")).cast("long").alias("max_delay_seconds"),
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.operators.staging import stage_table
+from searchcredit.operators.staging import Workspace
 
 # Bits of monotonically_increasing_id() that count rows within a partition.
 _ROW_BITS = 33
@@ -21,11 +21,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     all earlier partitions.  Only the per-partition counts (one row per
     partition) are combined in a window, so no task sees all rows.
     """
-    # The input is read by the count pass and the numbering pass; write it once.
-    sorted_rows = stage_table(df, "positioned").orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
+    # A second sort could cut the partitions elsewhere, so the sorted rows are
+    # written once and both the count and the numbering read what was written.
+    sorted_rows = Workspace(df.sparkSession, "positions").stage(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_row_id"),
+        ),
+        "sorted",
     )
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
     offsets = counts.select(

@@ -27,9 +27,16 @@ FIRST_RECORD = "$.Records[0]"
 
 
 def parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_v``: the payload as a VARIANT when it is one JSON object."""
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.ltrim(F.col(payload)).startswith("{")
+    """Add ``_v``: the payload as a VARIANT when it is one JSON object.
+
+    The parser ignores what follows the first value, so the payload is parsed
+    inside an object of two fields: text after it would break that object or
+    add fields to it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), F.col(payload), F.lit(',"end":1}')))
+    fields = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
+    v = F.try_variant_get(whole, "$.payload", "variant")
+    is_object = (F.size(fields) == 2) & F.schema_of_variant(v).startswith("OBJECT")
     return df.withColumn("_v", F.when(is_object, v))
 
 

@@ -1,9 +1,9 @@
 """Approximate reports with bounded memory: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use Spark's mergeable HLL sketches (``hll_sketch_agg``),
-which aggregate partially on the map side and keep a fixed-size state per
-group; at small cardinalities the sketch holds the values' coupons
-themselves and the estimate is the exact count.  Quantiles use
+Distinct counts use Spark's mergeable theta sketches (``theta_sketch_agg``),
+which aggregate partially on the map side and keep a bounded state per
+group; up to that bound the sketch holds the hash of every value and the
+estimate is the exact count.  Quantiles use
 ``percentile_approx``.  Heavy hitters use mergeable Misra-Gries summaries
 built per partition with pandas and merged by a Spark aggregation.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from searchcredit.functions.times import hit_day
 from searchcredit.operators.enrich import ORDER, SEARCH
 
-# log2 of the HLL sketch size: 2^14 buckets, a relative error near 0.8%.
-HLL_LG_K = 14
+# log2 of the hashes a theta sketch keeps: exact up to 2^14, then an error near 0.8%.
+SKETCH_LG_K = 14
 
 # Rank accuracy of percentile_approx: the rank error is below n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -31,7 +31,7 @@ HEAVY_HITTER_COUNTERS = 2_000
 
 def distinct_estimate(col: Column) -> Column:
     """Estimated distinct non-NULL values of ``col`` in a group."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)), F.lit(0)).cast("double")
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("double")
 
 
 def pair_key(domain: Column, keyword: Column) -> Column:

@@ -395,9 +395,9 @@ ATTRIBUTE_ORDERS_SQL = KEYWORD_REVENUE_SQL
 
 
 def register_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report through SQL views of the ranked funnel, searches and orders."""
+    """The report computed from the SQL view of the ranked funnel."""
     attr.register_views(ranked_funnel(spark, tables_dir))
-    return spark.sql(attr.VIEW_REPORT_SQL)
+    return attr.keyword_revenue(spark.table(attr.RANKED_VIEW))
 
 
 REGISTER_VIEWS_SQL = KEYWORD_REVENUE_SQL

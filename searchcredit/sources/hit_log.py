@@ -36,7 +36,9 @@ HIT_SCHEMA = T.StructType(
 DATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Options for reading the tab-delimited log: header skipped, fields bound
-# by position, malformed fields read as NULL and every line kept.
+# by position, malformed fields read as NULL and every line kept.  A line is a
+# row: no field holds a line break, so a stray quote cannot swallow the lines
+# after it, and Spark can split a large log over many tasks.
 TSV_READ_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -44,7 +46,6 @@ TSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "timestampFormat": DATE_TIME_FORMAT,
     "encoding": "UTF-8",
 }

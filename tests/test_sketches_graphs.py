@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
+from searchcredit.operators.components import connected_components
 from searchcredit.operators import graphs
 from searchcredit.operators import sketches as sk
 from searchcredit.operators.attribution import funnel_events, rank_visitor_events
@@ -141,7 +142,8 @@ def test_variant_clusters_match_brute_force(spark):
     words = ["ipod", "ipad", "ipads", "ipads", "iphone", "phone", "phones", "fone", "zune", "zunes",
              "café", "cafe", "cafes", "abcd", "abce", "abcf", "abdf", "wxyz", "aaaa", "aaab", "aab"]
     df = spark.createDataFrame([(w,) for w in words], "word string")
-    labels = {r[0]: r[1] for r in graphs.connected_components(df, graphs.edit_distance_one_links(df)).collect()}
+    found = connected_components(graphs.edit_distance_one_links(df)).collect()
+    labels = {w: w for (w,) in df.collect()} | {r.vertex: r.component for r in found}
     parent = {w: w for w in words}
 
     def find(x):
