@@ -397,7 +397,8 @@ ATTRIBUTE_ORDERS_SQL = KEYWORD_REVENUE_SQL
 def register_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report computed from the SQL view of the ranked funnel."""
     attr.register_views(ranked_funnel(spark, tables_dir))
-    return attr.keyword_revenue(spark.table(attr.RANKED_VIEW))
+    ranked = spark.table(attr.RANKED_VIEW).withColumn("total_revenue", F.col("revenue").cast("string")).drop("revenue")
+    return attr.keyword_revenue(ranked)
 
 
 REGISTER_VIEWS_SQL = KEYWORD_REVENUE_SQL
