@@ -140,7 +140,11 @@ def _disclosing(neighbours: DataFrame, texts: DataFrame, space: Workspace) -> Da
     seeing the term makes the entity more likely by ``MIN_BITS`` bits.
     """
     pairs = neighbours.groupBy("term", "entity").agg(F.count_distinct("key").alias("both"))
-    together = space.stage(pairs.filter(F.col("both") >= MIN_TEXTS), "together")
+    # A term stands in at least as many texts as it stands in beside any entity,
+    # so common words drop out before the corpus is searched for them.
+    beside = neighbours.groupBy("term").agg(F.count_distinct("key").alias("beside"))
+    likely = pairs.filter(F.col("both") >= MIN_TEXTS).join(beside, "term").filter(F.col("both") >= MIN_SHARE * F.col("beside"))
+    together = space.stage(likely.drop("beside"), "together")
     # Written first, so that Spark knows its size and can filter the words where they are read.
     terms = space.stage(together.select("term").distinct(), "terms")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
