@@ -51,7 +51,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     kept = [c for c in docs.columns if c not in columns and c not in columns.values()]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, next(iter(columns)), 2_000_000):
+        for piece in pieces(batches, next(iter(columns)), 500_000):
             values = []
             for column in columns:
                 raw = fingerprints(texts_of(piece, column)).tobytes().hex()

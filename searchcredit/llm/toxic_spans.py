@@ -167,17 +167,26 @@ def fit_span_tagger(sample: list[tuple[str, int]], rounds: int = 40, rate: float
         share = y.mean() if len(y) else 0.5
         tagger.combine[0] = math.log((share + 1e-3) / (1 - share + 1e-3))
         return tagger
-    docs = [TOKEN.findall(text.lower()) for text, _ in sample]
-    seen = Counter(f for words in docs for w in set(words) for f in token_features(w))
-    names = {f: i + 1 for i, f in enumerate(sorted(f for f, n in seen.items() if n > 2))}
+    # Words become numbers text by text, as the words of all texts would fill the driver.
     numbers: dict[str, int] = {}
-    flat = np.fromiter((numbers.setdefault(w, len(numbers)) for words in docs for w in words), np.int64)
+    parts = [np.array([numbers.setdefault(w, len(numbers)) for w in TOKEN.findall(text.lower())], np.int32) for text, _ in sample]
+    uses = np.zeros(len(numbers), np.int64)
+    for part in parts:
+        uses[np.unique(part)] += 1
+    seen: Counter[str] = Counter()
+    for word, n in zip(numbers, uses.tolist(), strict=True):
+        seen.update(dict.fromkeys(token_features(word), n))
+    names = {f: i + 1 for i, f in enumerate(sorted(f for f, n in seen.items() if n > 2))}
     features = np.array([tuple(names.get(f, 0) for f in (*token_features(w), "", "")[:3]) for w in numbers], np.int32).reshape(-1, 3)
+    del numbers, seen
+    lengths = [len(part) for part in parts]
+    flat = np.concatenate(parts).astype(np.int64)
     columns = features[flat]
-    in_toxic = np.repeat(y == 1, [len(words) for words in docs])
+    in_toxic = np.repeat(y == 1, lengths)
     # A word counts once for each pair of neighbours, so that copies of one text are no evidence.
     around = flat * 1_000_003 + np.roll(flat, 1) * 8_191_000_081 + np.roll(flat, -1) * 67_280_421_310_721
     once = np.unique(around, return_index=True)[1]
+    del around, flat, parts
     counts = np.zeros((2, len(names) + 1))
     for j in range(3):
         for toxic in (0, 1):
@@ -187,7 +196,7 @@ def fit_span_tagger(sample: list[tuple[str, int]], rounds: int = 40, rate: float
     marked = _evidence(counts[1], counts[0]) >= 2 * math.log(len(names) + 1) + 6
     tags = (in_toxic & marked[columns].any(1)).astype(float)
     # Long texts are learnt from in segments, which only cuts a few neighbours apart.
-    sizes = np.array([min(_SEGMENT, len(words) - at) for words in docs for at in range(0, len(words), _SEGMENT)], np.int64)
+    sizes = np.array([min(_SEGMENT, n - at) for n in lengths for at in range(0, n, _SEGMENT)], np.int64)
     chain = np.repeat(np.arange(len(sizes)), sizes)
     same = np.flatnonzero(chain[1:] == chain[:-1])
     moves = np.zeros((2, 2))
@@ -207,8 +216,9 @@ def fit_span_tagger(sample: list[tuple[str, int]], rounds: int = 40, rate: float
         step += 0.5 * (moves - expected) / (moves + expected + 10)
     tagger.weights = {f: float(w[i]) for f, i in names.items() if abs(w[i]) > 0.01}
     tagger.bias, tagger.step = float(bias), np.exp(step)
-    marginals, lengths = tagger.tag([text for text, _ in sample])
-    tagger.combine = _fit_logistic(_summary(marginals, lengths), y)
+    tagged = [_summary(*tagger.tag([text for text, _ in sample[at : at + 100]])) for at in range(0, len(sample), 100)]
+    tagger.combine = _fit_logistic(np.concatenate(tagged), y)
+    tagger.cache = {}
     return tagger
 
 
