@@ -7,6 +7,8 @@ raw rows in a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +93,19 @@ def duplicate_hits(hits: DataFrame) -> DataFrame:
     return groups.filter(F.col("copies") >= 2)
 
 
+def distinct_hits(hits: DataFrame, inbound_files: DataFrame) -> DataFrame:
+    """Each distinct log line once, with the first file that brought it and its UTC day.
+
+    Files that are not listed come last; ties go to the smallest key.
+    """
+    files = inbound_files.groupBy("inbound_key").agg(F.min("landed_at").alias("landed_at"))
+    arrival = F.struct(F.col("landed_at").isNull(), "landed_at", "inbound_key")
+    first = hits.select(*LOG_COLUMNS, "inbound_key").join(files, "inbound_key", "left").groupBy(*LOG_COLUMNS)
+    return first.agg(F.min(arrival).getField("inbound_key").alias("inbound_key")).withColumn(
+        "hit_date", hit_day(F.col("hit_time_gmt"))
+    )
+
+
 def repeated_file_content(hits: DataFrame) -> DataFrame:
     """Pairs of files whose distinct log lines overlap, with the overlap size.
 
@@ -109,23 +124,11 @@ def repeated_file_content(hits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     file_sets = holders.filter(F.size("files") >= 2).groupBy("files").agg(F.count(F.lit(1)).alias("shared"))
-    pairs = file_sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), F.size("files") - 2),
-                    lambda i: F.transform(
-                        F.slice("files", i + 2, F.size("files")),
-                        lambda b: F.struct(F.get(F.col("files"), i).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("pair"),
-        "shared",
-    )
-    shared = pairs.groupBy(F.col("pair.a").alias("file_a"), F.col("pair.b").alias("file_b")).agg(
-        F.sum("shared").cast("long").alias("shared_rows")
-    )
+    set_id = F.sha2(F.to_json("files"), 256).alias("set_id")
+    members = stage_table(file_sets.select(set_id, "shared", F.explode("files").alias("file")), "file-sets")
+    left, right = (members.select("set_id", "shared", F.col("file").alias(side)) for side in ("file_a", "file_b"))
+    pairs = left.join(right.drop("shared"), "set_id").filter(F.col("file_a") < F.col("file_b"))
+    shared = pairs.groupBy("file_a", "file_b").agg(F.sum("shared").cast("long").alias("shared_rows"))
     a = sizes.select(F.col("inbound_key").alias("file_a"), F.col("rows").alias("rows_a"))
     b = sizes.select(F.col("inbound_key").alias("file_b"), F.col("rows").alias("rows_b"))
     return shared.join(a, "file_a").join(b, "file_b").select("file_a", "file_b", "shared_rows", "rows_a", "rows_b")
@@ -246,8 +249,13 @@ def file_revenue_reconciliation(enriched: DataFrame, file_report: DataFrame) ->
     )
 
 
-def visitor_sessions(enriched: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
-    """Sessions per visitor split by ``gap_seconds`` of inactivity.
+def session_steps(
+    enriched: DataFrame, measures: Sequence[Column], gap_seconds: int = 1800, bucket_seconds: int = 86400
+) -> DataFrame:
+    """(ip, t, ``measures``, session): a visitor's distinct hit times and their session.
+
+    ``measures`` aggregate the hits of one time; ``session`` is the time of
+    the first hit after ``gap_seconds`` of inactivity.
 
     Hits are pre-aggregated per (visitor, millisecond); neighbouring times
     are found inside (visitor, day) buckets and stitched across bucket
@@ -260,11 +268,7 @@ def visitor_sessions(enriched: DataFrame, gap_seconds: int = 1800, bucket_second
         .withColumn("t", ms)
         .filter(F.col("t").isNotNull())
         .groupBy("ip", "t")
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.count(F.when(F.col("event_type") == SEARCH, 1)).alias("searches"),
-            F.count(F.when(F.col("event_type") == ORDER, 1)).alias("orders"),
-        )
+        .agg(*measures)
         .withColumn("bucket", F.floor(F.col("t") / (bucket_seconds * 1000)))
     )
     # The steps feed the bucket windows and two bucket summaries; write them once.
@@ -298,13 +302,43 @@ def visitor_sessions(enriched: DataFrame, gap_seconds: int = 1800, bucket_second
             F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"),
         )
     )
-    sessions = starts.join(
+    return starts.join(
         bucket_start, (starts["ip"] == bucket_start["ip_b"]) & (starts["bucket"] == bucket_start["bucket_b"])
     ).withColumn("session", F.coalesce("open_start", "carried_start"))
-    return sessions.groupBy("ip", "session").agg(
+
+
+def visitor_sessions(enriched: DataFrame) -> DataFrame:
+    """Sessions per visitor split by half an hour of inactivity."""
+    measures = [
+        F.count(F.lit(1)).alias("hits"),
+        F.count(F.when(F.col("event_type") == SEARCH, 1)).alias("searches"),
+        F.count(F.when(F.col("event_type") == ORDER, 1)).alias("orders"),
+    ]
+    return session_steps(enriched, measures).groupBy("ip", "session").agg(
         F.timestamp_millis(F.col("session")).alias("session_start"),
         F.timestamp_millis(F.max("t")).alias("session_end"),
         F.sum("hits").cast("long").alias("hits"),
         F.sum("searches").cast("long").alias("searches"),
         F.sum("orders").cast("long").alias("orders"),
     ).select("ip", "session_start", "session_end", "hits", "searches", "orders")
+
+
+#: Event codes of the steps towards an order.
+CHECKOUT_CODES = {"viewed": 2, "carted": 12, "checked_out": 11, "ordered": 1}
+
+
+def checkout_funnel(enriched: DataFrame) -> DataFrame:
+    """Sessions per entry domain, and how many of them reached each step to an order."""
+    carries = {
+        step: F.coalesce(F.regexp_like("event_list", F.lit(rf"(^|,)0*{code}(,|\z)")), F.lit(False))
+        for step, code in CHECKOUT_CODES.items()
+    }
+    steps = session_steps(enriched, [F.min("domain").alias("domain"), *(F.bool_or(c).alias(s) for s, c in carries.items())])
+    sessions = steps.groupBy("ip", "session").agg(
+        F.min_by("domain", "t").alias("entry_domain"), *(F.bool_or(s).alias(s) for s in carries)
+    )
+    return sessions.groupBy("entry_domain").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *(F.count_if(s).alias(s) for s in carries),
+        F.count_if(F.col("carted") & ~F.col("ordered")).alias("abandoned_carts"),
+    )

@@ -100,32 +100,45 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
-def _fit_engine(history: pd.DataFrame, horizon: int = 7) -> pd.DataFrame:
-    """Least squares on a linear trend plus weekday effects; days without credit count 0."""
-    engine = history["search_engine_domain"].iloc[0]
-    days = pd.to_datetime(history["search_day"])
-    full = pd.date_range(days.min(), days.max(), freq="D")
-    y = history.assign(search_day=days).set_index("search_day")["revenue"].reindex(full, fill_value=0).to_numpy(float)
-    t = np.arange(len(full), dtype=float)
-    future_t = np.arange(len(full), len(full) + horizon, dtype=float)
-    future_days = pd.date_range(full[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
-
-    def design(tt, dates):
-        cols = [np.ones_like(tt), tt]
-        if len(full) >= 14:
-            cols += [(dates.weekday == d).astype(float) for d in range(1, 7)]
-        return np.column_stack(cols)
-
-    if len(full) >= 2:
-        coef, *_ = np.linalg.lstsq(design(t, full), y, rcond=None)
-        forecast = design(future_t, future_days) @ coef
-    else:
-        forecast = np.full(horizon, y.mean())
+#: Weight of the penalty that keeps weekday effects small on short histories.
+WEEKDAY_PENALTY = 1.0
+
+#: A longer time without any hit separates the log from hits with absurd times.
+LONGEST_PAUSE_DAYS = 30
+
+
+def log_span(hits_per_day: pd.Series) -> tuple[pd.Period, pd.Period]:
+    """First and last day of the stretch of days that holds most hits.
+
+    Stretches are parted by ``LONGEST_PAUSE_DAYS`` without a hit, so that a
+    few hits with a wrong clock do not move the log's end.  The index holds
+    daily periods.
+    """
+    days = hits_per_day.sort_index()
+    number = pd.Series(days.index.astype("int64"), index=days.index)
+    stretch = (number.diff() > LONGEST_PAUSE_DAYS).cumsum()
+    fullest = days[stretch == days.groupby(stretch).sum().idxmax()]
+    return fullest.index[0], fullest.index[-1]
+
+
+def _fit_engine(history: pd.DataFrame, first: pd.Period, last: pd.Period, horizon: int = 7) -> pd.DataFrame:
+    """Linear trend plus penalised weekday effects; days without credit count 0."""
+    days = pd.PeriodIndex(history["search_day"], freq="D")
+    full = pd.period_range(first, last, freq="D")
+    future = pd.period_range(last + 1, periods=horizon, freq="D")
+    y = pd.Series(history["revenue"].to_numpy(float), index=days).reindex(full, fill_value=0.0).to_numpy()
+
+    def design(dates: pd.PeriodIndex) -> np.ndarray:
+        t = dates.astype("int64").to_numpy() - first.ordinal
+        return np.column_stack([np.ones(len(t)), t, *(dates.weekday == d for d in range(7))]).astype(float)
+
+    penalty = np.hstack([np.zeros((7, 2)), np.sqrt(WEEKDAY_PENALTY) * np.eye(7)])
+    coef, *_ = np.linalg.lstsq(np.vstack([design(full), penalty]), np.concatenate([y, np.zeros(7)]), rcond=None)
     return pd.DataFrame(
         {
-            "search_engine_domain": engine,
-            "forecast_day": future_days.date,
-            "forecast_revenue": np.clip(forecast, 0, None),
+            "search_engine_domain": history["search_engine_domain"].iloc[0],
+            "forecast_day": [p.to_timestamp().date() for p in future],
+            "forecast_revenue": np.clip(design(future) @ coef, 0, None),
             "history_days": len(full),
         }
     )
@@ -142,9 +155,18 @@ def daily_engine_revenue(enriched: DataFrame) -> DataFrame:
 
 
 def daily_revenue_forecast(enriched: DataFrame, horizon: int = 7) -> DataFrame:
-    """Forecast of each engine's credited revenue for the ``horizon`` days after its history."""
-    return daily_engine_revenue(enriched).groupBy("search_engine_domain").applyInPandas(
-        lambda pdf: _fit_engine(pdf, horizon), schema=FORECAST_SCHEMA
+    """Forecast of each engine's credited revenue for the ``horizon`` days after the log's last day."""
+    per_day = enriched.groupBy(F.unix_date(hit_day(F.col("hit_time_gmt"))).alias("day")).agg(F.count(F.lit(1)).alias("hits"))
+    # One row per calendar day that 13 digits of milliseconds can name: 115,741 at most.
+    rows = per_day.filter(F.col("day").isNotNull()).collect()
+    revenue = daily_engine_revenue(enriched)
+    if not rows:
+        return enriched.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    index = pd.PeriodIndex.from_ordinals([r["day"] for r in rows], freq="D")
+    first, last = log_span(pd.Series([r["hits"] for r in rows], index=index))
+    in_log = F.unix_date("search_day").between(first.ordinal, last.ordinal)
+    return revenue.filter(in_log).groupBy("search_engine_domain").applyInPandas(
+        lambda pdf: _fit_engine(pdf, first, last, horizon), schema=FORECAST_SCHEMA
     )
 
 

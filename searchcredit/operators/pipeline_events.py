@@ -171,11 +171,16 @@ def job_problem(v: str = "_v") -> Column:
     )
 
 
+def with_event_problem(events: DataFrame, feed: str) -> DataFrame:
+    """The events with the ``reason`` their consumers cannot use them, NULL if they can."""
+    problem = storage_problem() if feed == "storage_events" else job_problem()
+    return parsed(events).withColumn("reason", problem).drop("_v")
+
+
 def split_malformed(events: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """(usable rows unchanged, quarantined rows with feed and reason)."""
-    problem = storage_problem() if feed == "storage_events" else job_problem()
-    checked = parsed(events).withColumn("reason", problem)
-    usable = checked.filter(F.col("reason").isNull()).drop("_v", "reason")
+    checked = with_event_problem(events, feed)
+    usable = checked.filter(F.col("reason").isNull()).drop("reason")
     bad = checked.filter(F.col("reason").isNotNull()).select(
         F.lit(feed).alias("feed"), "event_id", "received_at", "reason"
     )
@@ -221,8 +226,8 @@ def put_objects(storage_events: DataFrame) -> DataFrame:
     return (
         parsed(storage_events)
         .filter(F.col("_v").isNotNull())
-        .select("event_id", F.explode(objects).alias("o"))
-        .select("event_id", "o.bucket", "o.object_key")
+        .select("event_id", "received_at", F.explode(objects).alias("o"))
+        .select("event_id", "received_at", "o.bucket", "o.object_key")
     )
 
 

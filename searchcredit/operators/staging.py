@@ -69,23 +69,28 @@ def remove_staged_tables(spark: SparkSession) -> None:
         _delete(spark, _staged.pop())
 
 
-class Workspace:
-    """Named intermediate tables of one iterative job.
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder below the session's shared folder.
 
-    The folder lies below the session's shared folder.  Where none is set, a
-    session with a local master gets a new temporary one; on a cluster that
-    is an error, since executors could not see each other's files.
+    Where none is set, a session with a local master gets a new temporary
+    one; on a cluster that is an error, since executors could not see each
+    other's files.
     """
+    base = shared_folder(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="searchcredit-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+class Workspace:
+    """Named intermediate tables of one iterative job, in a new folder."""
 
     def __init__(self, spark: SparkSession, label: str):
-        base = shared_folder(spark)
-        if not base:
-            if not spark.sparkContext.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            base = tempfile.mkdtemp(prefix="searchcredit-")
-            spark.sparkContext.setCheckpointDir(base)
         self.spark = spark
-        self.folder = f"{base.rstrip('/')}/searchcredit-stage/{label}-{uuid.uuid4().hex}"
+        self.folder = new_folder(spark, f"searchcredit-stage/{label}")
         _staged.append(self.folder)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:

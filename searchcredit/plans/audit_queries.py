@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchcredit.operators import attribution as attr
 from searchcredit.operators import hit_audits as ha
+from searchcredit.plans import jobs
 from searchcredit.plans.hit_queries import DAY_SQL, enriched_table, hits_table
 from searchcredit.plans.sql_common import DOMAIN_SQL, ENRICHED_HITS_CTE, TO_INT_SQL
 from searchcredit.sources.hit_log import LOG_COLUMNS, load_table
@@ -15,7 +16,7 @@ _LOG_COLS_SQL = ", ".join(LOG_COLUMNS)
 
 def hit_validation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits failing the log's format checks, with their reasons."""
-    _, quarantined = ha.validate_hits(hits_table(spark, tables_dir))
+    _, quarantined = jobs.run_hit_validation(hits_table(spark, tables_dir), jobs.work_folder(spark, "hit-validation"))
     return quarantined.select("hit_time_gmt", "ip", "inbound_key", "problems")
 
 
@@ -185,3 +186,48 @@ SELECT ip, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(m
   count(*) AS hits, count(*) FILTER (WHERE event_type = 'search') AS searches,
   count(*) FILTER (WHERE event_type = 'order complete') AS orders
 FROM s GROUP BY ip, sid"""
+
+
+def hit_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasting hit table built from all landed files."""
+    hits, files = (load_table(spark, tables_dir, name) for name in ("hits", "inbound_files"))
+    return jobs.add_to_history(hits, files, jobs.work_folder(spark, "hit-history"))
+
+
+HIT_HISTORY_SQL = f"""SELECT {", ".join(f"h.{c}" for c in LOG_COLUMNS)},
+  arg_min(h.inbound_key, (coalesce(f.landed_at, TIMESTAMP '9999-01-01'), h.inbound_key)) AS inbound_key,
+  CAST(make_timestamp(any_value(CASE WHEN regexp_matches(h.hit_time_gmt, '^[0-9]{{10}}$') THEN CAST(h.hit_time_gmt AS BIGINT) * 1000000
+    WHEN regexp_matches(h.hit_time_gmt, '^[0-9]{{13}}$') THEN CAST(h.hit_time_gmt AS BIGINT) * 1000 END)) AS DATE) AS hit_date
+FROM hits h LEFT JOIN inbound_files f ON h.inbound_key = f.inbound_key
+GROUP BY {", ".join(f"h.{c}" for c in LOG_COLUMNS)}"""
+
+
+def checkout_funnel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per entry domain that viewed, filled a cart, checked out and ordered."""
+    return ha.checkout_funnel(enriched_table(spark, tables_dir))
+
+
+CHECKOUT_FUNNEL_SQL = f"""WITH {ENRICHED_HITS_CTE}, t AS (
+  SELECT ip, domain, string_split(event_list, ',') AS codes,
+    CASE WHEN regexp_matches(hit_time_gmt, '^[0-9]{{10}}$') THEN CAST(hit_time_gmt AS BIGINT) * 1000
+    WHEN regexp_matches(hit_time_gmt, '^[0-9]{{13}}$') THEN CAST(hit_time_gmt AS BIGINT) END AS ms
+  FROM typed WHERE ip IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN lag(ms) OVER (PARTITION BY ip ORDER BY ms) IS NULL
+    OR ms - lag(ms) OVER (PARTITION BY ip ORDER BY ms) >= 1800000 THEN 1 ELSE 0 END AS starts
+  FROM t WHERE ms IS NOT NULL
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g
+), f AS (
+  SELECT *, min(ms) OVER (PARTITION BY ip, sid) AS first_ms,
+    list_transform(list_filter(codes, lambda c: regexp_matches(c, '^[0-9]+$')), lambda c: ltrim(c, '0')) AS numbers FROM s
+), v AS (
+  SELECT ip, sid, min(domain) FILTER (WHERE ms = first_ms) AS entry_domain,
+    coalesce(bool_or(list_contains(numbers, '2')), false) AS viewed, coalesce(bool_or(list_contains(numbers, '12')), false) AS carted,
+    coalesce(bool_or(list_contains(numbers, '11')), false) AS checked_out, coalesce(bool_or(list_contains(numbers, '1')), false) AS ordered
+  FROM f GROUP BY 1, 2
+)
+SELECT entry_domain, count(*) AS sessions, count(*) FILTER (WHERE viewed) AS viewed, count(*) FILTER (WHERE carted) AS carted,
+  count(*) FILTER (WHERE checked_out) AS checked_out, count(*) FILTER (WHERE ordered) AS ordered,
+  count(*) FILTER (WHERE carted AND NOT ordered) AS abandoned_carts
+FROM v GROUP BY 1"""

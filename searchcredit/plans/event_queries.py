@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchcredit.operators import file_runs as fr
 from searchcredit.operators import hit_audits as ha
 from searchcredit.operators import pipeline_events as pe
+from searchcredit.plans import jobs
 from searchcredit.sources.hit_log import load_table
 
 
@@ -85,8 +87,9 @@ SELECT * FROM t WHERE alert_text IS NOT NULL"""
 
 
 def failure_notifications_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert message per failed event of a watched job."""
-    return pe.failure_notifications(_t(spark, tables_dir, "job_events"), _t(spark, tables_dir, "watched_jobs"))
+    """One alert message per failed event of a watched job, appended to an alerts table."""
+    events, watched = (_t(spark, tables_dir, name) for name in ("job_events", "watched_jobs"))
+    return jobs.append_alerts(pe.failure_notifications(events, watched), jobs.work_folder(spark, "alerts"))
 
 
 FAILURE_NOTIFICATIONS_SQL = f"""SELECT event_id, min(alert_topic) AS topic,
@@ -96,7 +99,10 @@ FROM ({FAILED_JOB_RUNS_SQL}) f WHERE event_time IS NOT NULL GROUP BY 1"""
 
 def malformed_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event rows that the trigger or notifier cannot use."""
-    return pe.malformed_events(_t(spark, tables_dir, "storage_events"), _t(spark, tables_dir, "job_events"))
+    root = jobs.work_folder(spark, "event-checks")
+    feeds = ("storage_events", "job_events")
+    storage, runs = (jobs.run_event_checks(_t(spark, tables_dir, f), f, f"{root}/{f}")[1] for f in feeds)
+    return storage.unionByName(runs)
 
 
 MALFORMED_EVENTS_SQL = f"""SELECT 'storage_events' AS feed, event_id, received_at,
@@ -203,3 +209,52 @@ ALERT_VOLUME_DAILY_SQL = f"""WITH f AS (
 )
 SELECT topic, CAST(TRY_CAST(event_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS alerts,
   count(DISTINCT job_name) AS jobs FROM f GROUP BY 1, 2"""
+
+
+_FILE_RUNS_CTE = f"""outcomes AS ({JOB_RUN_OUTCOMES_SQL}), runs AS (
+  SELECT DISTINCT r.job_run_id, r.requested_at, o.final_state, o.ended_at,
+    CASE WHEN json_valid(arguments) THEN json_extract_string(arguments, '$."--s3_bucket"') END AS bucket,
+    CASE WHEN json_valid(arguments) THEN json_extract_string(arguments, '$."--s3_key"') END AS inbound_key
+  FROM run_requests r LEFT JOIN outcomes o ON r.job_run_id = o.job_run_id
+)"""
+
+
+def file_processing_lag_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed hit file, the time from landing to its first successful report."""
+    names = ("inbound_files", "storage_events", "run_requests", "job_events")
+    return fr.file_processing_lag(*(_t(spark, tables_dir, n) for n in names))
+
+
+FILE_PROCESSING_LAG_SQL = f"""WITH {_FILE_RUNS_CTE}, recs AS (
+  SELECT received_at, unnest(CAST(json_extract(payload, '$.Records') AS JSON[])) AS r
+  FROM {_SE} storage_events WHERE {_OBJ} AND json_type(payload, '$.Records') = 'ARRAY'
+), notified AS (
+  SELECT json_extract_string(r, '$.s3.bucket.name') AS bucket,
+    {_form_decode("json_extract_string(r, '$.s3.object.key')")} AS inbound_key, min(received_at) AS notified_at
+  FROM recs WHERE json_extract_string(r, '$.eventName') = 'ObjectCreated:Put' GROUP BY 1, 2
+), done AS (
+  SELECT bucket, inbound_key, min(requested_at) AS requested_at,
+    min(ended_at) FILTER (WHERE final_state = 'SUCCEEDED') AS succeeded_at
+  FROM runs GROUP BY 1, 2
+)
+SELECT f.inbound_key, f.landed_at, n.notified_at, d.requested_at, d.succeeded_at,
+  (epoch_us(d.succeeded_at) - epoch_us(f.landed_at)) / 1000000 AS lag_seconds
+FROM inbound_files f LEFT JOIN notified n ON f.bucket = n.bucket AND f.inbound_key = n.inbound_key
+LEFT JOIN done d ON f.bucket = d.bucket AND f.inbound_key = d.inbound_key
+WHERE starts_with(f.inbound_key, 'landing/hitdata/')"""
+
+
+def failed_run_retries_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose last report run failed, or that have none, with the runs to request."""
+    names = ("inbound_files", "run_requests", "job_events")
+    return jobs.request_retries(*(_t(spark, tables_dir, n) for n in names), jobs.work_folder(spark, "retries"))
+
+
+FAILED_RUN_RETRIES_SQL = f"""WITH {_FILE_RUNS_CTE}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket, inbound_key ORDER BY requested_at DESC, job_run_id DESC) AS n,
+    count(*) OVER (PARTITION BY bucket, inbound_key) AS attempts
+  FROM runs
+)
+SELECT DISTINCT f.bucket, f.inbound_key, coalesce(r.attempts, 0) AS attempts, r.job_run_id AS last_run_id, r.final_state AS last_state
+FROM inbound_files f LEFT JOIN ranked r ON f.bucket = r.bucket AND f.inbound_key = r.inbound_key AND r.n = 1
+WHERE starts_with(f.inbound_key, 'landing/hitdata/') AND (r.job_run_id IS NULL OR r.final_state IN ('FAILED', 'TIMEOUT'))"""

@@ -16,6 +16,7 @@ from searchcredit.functions.urls import referrer_domain, search_keyword
 from searchcredit.operators import attribution as attr
 from searchcredit.operators import keyword_reports as kr
 from searchcredit.operators.enrich import PRODUCT_FIELDS, enrich_hits, with_product_fields
+from searchcredit.operators.journeys import attribution_model_comparison
 from searchcredit.operators.ordering import with_position
 from searchcredit.operators.staging import stage_table
 from searchcredit.plans.sql_common import (
@@ -375,11 +376,13 @@ ENGINE_KEYWORD_TRENDS_SQL = f"""WITH {RANKED_FUNNEL_CTE}, s AS (
   FROM s LEFT JOIN credit ON s.ip = credit.ip AND s.rank = credit.rank
   GROUP BY 1, 2, 3
 )
-SELECT w.week_start, w.domain AS search_engine_domain, w.search_keyword, w.searches, w.revenue,
-  coalesce(p.searches, 0) AS prev_searches, coalesce(p.revenue, 0) AS prev_revenue,
-  w.searches - coalesce(p.searches, 0) AS search_change, w.revenue - coalesce(p.revenue, 0) AS revenue_change
-FROM w LEFT JOIN w p ON p.week_start + INTERVAL 7 DAY = w.week_start
-  AND p.domain IS NOT DISTINCT FROM w.domain AND p.search_keyword IS NOT DISTINCT FROM w.search_keyword"""
+SELECT week_start, domain AS search_engine_domain, search_keyword, CAST(sum(n) AS BIGINT) AS searches, CAST(sum(r) AS BIGINT) AS revenue,
+  CAST(sum(pn) AS BIGINT) AS prev_searches, CAST(sum(pr) AS BIGINT) AS prev_revenue,
+  CAST(sum(n - pn) AS BIGINT) AS search_change, CAST(sum(r - pr) AS BIGINT) AS revenue_change
+FROM (SELECT week_start, domain, search_keyword, searches AS n, revenue AS r, 0 AS pn, 0 AS pr FROM w
+  UNION ALL SELECT CAST(week_start + INTERVAL 7 DAY AS DATE), domain, search_keyword, 0, 0, searches, revenue FROM w
+  WHERE CAST(week_start + INTERVAL 7 DAY AS DATE) IN (SELECT week_start FROM w)) x
+GROUP BY 1, 2, 3"""
 
 
 # --- the join form and the SQL-view form of the same report ---------------
@@ -402,3 +405,32 @@ def register_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REGISTER_VIEWS_SQL = KEYWORD_REVENUE_SQL
+
+
+# --- other ways to share out an order's revenue ---------------------------
+
+
+def attribution_model_comparison_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per engine and keyword under first-touch, last-touch and linear attribution."""
+    return attribution_model_comparison(enriched_table(spark, tables_dir))
+
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = f"""WITH {RANKED_FUNNEL_CTE}, f AS (
+  SELECT *, coalesce('1' || hit_time_gmt, '0') AS t FROM ranked
+), o AS (
+  SELECT ip, t, sum(coalesce(revenue, 0)) AS revenue FROM f WHERE event_type = 'order complete' AND ip IS NOT NULL GROUP BY 1, 2
+), touch AS (
+  SELECT s.ip, s.t, s.domain, s.search_keyword, o.t AS order_t, o.revenue
+  FROM (SELECT * FROM f WHERE event_type = 'search' AND (ip, t) NOT IN (SELECT (ip, t) FROM o)) s
+  ASOF JOIN o ON s.ip = o.ip AND s.t < o.t
+), e AS (
+  SELECT *, min(t) OVER j AS first_t, max(t) OVER j AS last_t, count(*) OVER j AS n, count(*) OVER (PARTITION BY ip, order_t, t) AS same
+  FROM touch WINDOW j AS (PARTITION BY ip, order_t)
+), parts AS (
+  SELECT domain, search_keyword, 0 AS n, CASE WHEN t = first_t THEN revenue / same ELSE 0 END AS a,
+    CASE WHEN t = last_t THEN revenue / same ELSE 0 END AS b, revenue / n AS c FROM e
+  UNION ALL SELECT domain, search_keyword, 1, 0, 0, 0 FROM f WHERE event_type = 'search'
+)
+SELECT domain AS search_engine_domain, search_keyword, CAST(sum(n) AS BIGINT) AS searches,
+  CAST(sum(a) AS DOUBLE) AS first_touch_revenue, CAST(sum(b) AS DOUBLE) AS last_touch_revenue, CAST(sum(c) AS DOUBLE) AS linear_revenue
+FROM parts GROUP BY 1, 2"""

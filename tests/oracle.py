@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("hits", "inbound_files", "storage_events", "job_events", "watched_jobs")
+TABLES = ("hits", "inbound_files", "storage_events", "job_events", "run_requests", "watched_jobs")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

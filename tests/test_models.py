@@ -59,11 +59,28 @@ def test_conversion_model_beats_chance_on_held_out_visitors(spark):
 def test_forecast_recovers_a_linear_trend():
     days = pd.date_range("2026-03-01", periods=28, freq="D")
     history = pd.DataFrame({"search_engine_domain": "e", "search_day": days.date, "revenue": 100.0 + 5 * pd.RangeIndex(28)})
-    out = models._fit_engine(history, horizon=7)
+    out = models._fit_engine(history, pd.Period("2026-03-01"), pd.Period("2026-03-28"), horizon=7)
     assert list(out["forecast_day"]) == [dt.date(2026, 3, 29) + dt.timedelta(days=i) for i in range(7)]
     assert all(abs(v - (100 + 5 * (28 + i))) < 1e-6 for i, v in enumerate(out["forecast_revenue"]))
 
 
+def test_forecast_starts_after_the_log_for_every_engine(spark):
+    # Invented visits: engine b earns nothing on the last day, and one hit has an absurd time.
+    day, start = 86400, 1772323200  # 2026-03-01
+    rows = []
+    for i in range(10):
+        for engine, last in (("a", 10), ("b", 8)):
+            if i < last:
+                at = start + i * day
+                rows += [(f"{engine}{i}", str(at), None, None, None, f"http://{engine}.example/?q=x"),
+                         (f"{engine}{i}", str(at + 60), None, "1", "c;p;1;50;", None)]
+    rows.append(("z", "9999999999", None, None, None, "http://a.example/?q=x"))
+    got = models.daily_revenue_forecast(made_up_hits(spark, rows)).collect()
+    first = {e: min(r["forecast_day"] for r in got if r["search_engine_domain"] == e) for e in ("a.example", "b.example")}
+    assert set(first.values()) == {dt.date(2026, 3, 11)}
+    assert {r["history_days"] for r in got} == {10} and len(got) == 14
+
+
 def test_markov_chain_on_a_small_journey_set():
     # Invented journeys: start->a->conversion twice, start->b->null once, start->a->b->conversion once.
     counts = {
