@@ -28,6 +28,7 @@ TOXIC_SAMPLE = {1: 1200, 0: 2400}
 THRESHOLD = 0.3
 PREFERENCE = 8
 _SEGMENT = 256
+_FIT_CHAINS = 2048
 _CACHE_WORDS = 800_000
 _SPREAD = 30.0
 
@@ -201,18 +202,28 @@ def fit_span_tagger(sample: list[tuple[str, int]], rounds: int = 40, rate: float
     same = np.flatnonzero(chain[1:] == chain[:-1])
     moves = np.zeros((2, 2))
     np.add.at(moves, (tags[same].astype(int), tags[same + 1].astype(int)), 1)
+    del chain, same, once, in_toxic
     # Weights: one per feature, the bias and the moves between the states.
     w, scale = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     bias, step = math.log((tags.sum() + 1) / len(tags)), np.zeros((2, 2))
+    # Some chains at a time, as the intermediate values of all tokens would fill the driver.
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    blocks = [(sizes[i : i + _FIT_CHAINS], slice(ends[i], ends[min(i + _FIT_CHAINS, len(sizes))])) for i in range(0, len(sizes), _FIT_CHAINS)]
     for _ in range(rounds):
-        odds = np.exp(np.clip(bias + w[columns].sum(1), -_SPREAD, _SPREAD))
-        p, expected = _marginals(odds, sizes, np.exp(step))
-        miss = tags - p
-        slope = sum(np.bincount(columns[:, j], miss, len(w)) for j in range(3)) - w
+        slope, expected, missed, spread = -w, np.zeros((2, 2)), 0.0, 1.0
+        for part, span in blocks:
+            own = columns[span]
+            odds = np.exp(np.clip(bias + w[own].sum(1), -_SPREAD, _SPREAD))
+            p, moved = _marginals(odds, part, np.exp(step))
+            miss = tags[span] - p
+            slope += sum(np.bincount(own[:, j], miss, len(w)) for j in range(3))
+            expected += moved
+            missed += miss.sum()
+            spread += (p * (1 - p)).sum()
         slope[0] = 0
         scale += slope**2
         w += rate * slope / np.sqrt(scale + 1e-8)
-        bias += 0.5 * miss.sum() / (1 + (p * (1 - p)).sum())
+        bias += 0.5 * missed / spread
         step += 0.5 * (moves - expected) / (moves + expected + 10)
     tagger.weights = {f: float(w[i]) for f, i in names.items() if abs(w[i]) > 0.01}
     tagger.bias, tagger.step = float(bias), np.exp(step)
