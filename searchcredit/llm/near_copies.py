@@ -4,15 +4,17 @@ Each text gets a MinHash signature, dealt over the trees of a forest.  Texts
 under one prefix of a tree are candidates.  Shorter prefixes find more, so the
 prefix is shortened until the wanted recall at the threshold is reached.
 
-Candidates are not paired within a prefix: each is tied to one leader there,
-and ties whose signatures are far apart are cut.  That leaves small components
-of similar texts, and only inside these, in blocks, all pairs are compared
-exactly.  Texts with the same shingles stand for one another throughout.
+Candidates under a prefix are first tied to one leader there, and ties whose
+signatures are far apart are cut.  Where a text was cut from its leader, it may
+still be close to another one, so the signatures of all texts under that prefix
+are compared, in blocks.  That leaves small components of similar texts, and
+only inside these, in blocks, all pairs are compared exactly.  Texts with the
+same shingles stand for one another throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ RECALL = 0.99999
 TREES = 24
 DEPTH = 8
 BLOCK_MEMBERS = 256
+LEAF_BLOCK_MEMBERS = 1024
 _COLUMNS = 4096
 
 
@@ -88,25 +91,46 @@ def _describe(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, set_key long, labels array<long>, checks array<short>")
 
 
-def _candidate_ties(described: DataFrame, similarity: float) -> DataFrame:
-    """Ties (a, b) of shingle sets under one prefix to its leader, without far ones."""
-    leaves = described.filter("set_key is not null").select("set_key", F.posexplode("labels").alias("tree", "label"))
+def _candidate_ties(described: DataFrame, similarity: float, space: Workspace) -> DataFrame:
+    """Ties (a, b) that connect all shingle sets under one prefix whose signatures are close."""
+    described = described.filter("set_key is not null")
+    leaves = described.select("set_key", F.posexplode("labels").alias("tree", "label"))
     leaders = leaves.groupBy("tree", "label").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
-    leaders = leaders.filter("leader < last").drop("last")
-    ties = leaves.join(leaders, ["tree", "label"]).filter("set_key > leader").select("set_key", "leader").distinct()
-    checks = described.filter("set_key is not null").groupBy("set_key").agg(F.any_value("checks").alias("checks"))
-    both = ties.join(checks, "set_key").join(checks.select(F.col("set_key").alias("leader"), F.col("checks").alias("of_leader")), "leader")
+    led = leaves.join(leaders.filter("leader < last").drop("last"), ["tree", "label"]).filter("set_key > leader")
+    checks = described.groupBy("set_key").agg(F.any_value("checks").alias("checks"))
+    both = led.select("set_key", "leader").distinct().join(checks, "set_key")
+    both = both.join(checks.select(F.col("set_key").alias("leader"), F.col("checks").alias("of_leader")), "leader")
     agree = F.aggregate(F.zip_with("checks", "of_leader", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     # Two texts similar to a third are at most twice as far from each other.
     loose = max(0.0, 1 - 2 * (1 - similarity)) - 0.1
-    return both.filter(agree > loose * F.size("checks")).select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
-
+    ties = space.stage(both.select("set_key", "leader", (agree > loose * F.size("checks")).alias("close")), "ties")
+    # A text that was cut from its leader may be a near copy of any other under the same prefix.
+    open_leaves = led.join(ties.filter("not close"), ["set_key", "leader"]).select("tree", "label").distinct()
+    members = leaves.join(open_leaves, ["tree", "label"]).select(F.xxhash64("tree", "label").alias("component"), "set_key").distinct()
+    members = space.stage(members, "open-leaves")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
+    sizes = sizes.select("component", F.ceil(F.col("n") / LEAF_BLOCK_MEMBERS).alias("blocks"))
+    members = members.join(sizes, "component").join(checks, "set_key").withColumn("copies", F.lit(1))
+    found = _compare_in_blocks(members, "checks", lambda signed: close_signatures(signed, similarity))
+    found = found.filter("set_key != tie").select("set_key", "tie").distinct()
+    return ties.filter("close").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).union(found)
+
+
+def close_signatures(signed: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which pairs of signatures agree as often as those of similar texts do.
+
+    The share in which they agree estimates the similarity; five standard
+    errors below it still count.
+    """
+    values = np.stack(signed, 1)
+    agree = np.zeros((len(signed), len(signed)), np.uint16)
+    for place in values:
+        agree += place[:, None] == place
+    return agree >= len(values) * similarity - 5 * np.sqrt(len(values) * similarity * (1 - similarity))
 
-def compare_block(sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked documents of every member of one block, and the first member tied to it.
 
-    Where the block has two sides, only pairs across them count.
-    """
+def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which pairs of shingle sets have at least the given Jaccard similarity."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     member = np.repeat(np.arange(n), sizes)
@@ -120,7 +144,15 @@ def compare_block(sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
         part = np.zeros((n, _COLUMNS), np.float32)
         part[member[low:high], column[low:high] - at] = 1
         common += part @ part.T
-    near = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
+    return common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
+
+
+def link_members(near: np.ndarray, sides: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Linked documents of every member of one block, and the first member tied to it.
+
+    Where the block has two sides, only pairs across them count.
+    """
+    n = len(near)
     if sides.any() and not sides.all():
         near &= sides[:, None] != sides
     np.fill_diagonal(near, False)
@@ -132,18 +164,19 @@ def compare_block(sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
         tie = least
 
 
-def _links_in_components(members: DataFrame, similarity: float) -> DataFrame:
+def _compare_in_blocks(members: DataFrame, column: str, compare_all: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
     """(set_key, links, tie) from all pairs inside each component, block by block.
 
-    ``members`` has component, set_key, copies, shingles and the number of
-    blocks.  A member meets every block of its component once, so no task
-    holds more than two blocks of a component at a time.
+    ``members`` has component, set_key, copies, the number of blocks and the
+    array ``column``, from which ``compare_all`` tells the pairs that are near.
+    A member meets every block of its component once, so no task holds more
+    than two blocks of a component at a time.
     """
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
     dealt = dealt.select(
         "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        (F.col("own") > F.col("other")).alias("side"), "set_key", "copies", "shingles",
+        (F.col("own") > F.col("other")).alias("side"), "set_key", "copies", column,
     )
     place = ["component", "low", "high"]
 
@@ -153,12 +186,12 @@ def _links_in_components(members: DataFrame, similarity: float) -> DataFrame:
 
         def finish() -> pa.RecordBatch:
             keys = np.array([r[0] for r in held])
-            links, tie = compare_block(np.array([r[1] for r in held]), np.array([r[2] for r in held]), [r[3] for r in held], similarity)
+            links, tie = link_members(compare_all([r[3] for r in held]), np.array([r[1] for r in held]), np.array([r[2] for r in held]))
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(links.astype(np.int64)), pa.array(keys[tie])], names=["set_key", "links", "tie"])
 
         for batch in batches:
-            shingles = batch.column("shingles")
-            values, ends = shingles.values.to_numpy(), shingles.offsets.to_numpy()
+            lists = batch.column(column)
+            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             groups = zip(*(batch.column(c).to_pylist() for c in place), strict=True)
             rows = zip(*(batch.column(c).to_pylist() for c in ("set_key", "side", "copies")), strict=True)
             for i, (group, row) in enumerate(zip(groups, rows, strict=True)):
@@ -203,12 +236,12 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """
     space = Workspace(docs.sparkSession, "near-copies")
     described = space.stage(_describe(docs, prefix_length(similarity, recall)), "signatures")
-    components = connected_components(_candidate_ties(described, similarity)).withColumnRenamed("vertex", "set_key")
+    components = connected_components(_candidate_ties(described, similarity, space)).withColumnRenamed("vertex", "set_key")
     sets = described.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"))
     members = space.stage(components.join(sets, "set_key"), "members")
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
     members = space.stage(members.join(blocks, "component"), "sized-members")
-    found = space.stage(_links_in_components(_with_shingles(docs, members), similarity), "links")
+    found = space.stage(_compare_in_blocks(_with_shingles(docs, members), "shingles", lambda sets: similar_sets(sets, similarity)), "links")
     classes = connected_components(found.filter("set_key != tie").select(F.col("set_key").alias("a"), F.col("tie").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))
     facts = space.stage(

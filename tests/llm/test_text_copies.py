@@ -76,6 +76,19 @@ def test_near_copies_are_linked(spark, rows):
     assert near_copy_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_are_linked_among_many_loosely_similar_texts(spark):
+    def edited(text, n):
+        places = set(rng.sample(range(len(text)), n))
+        return [f"new{rng.randrange(10**9)}" if i in places else w for i, w in enumerate(text)]
+
+    # Texts made up for the test, each with one near copy and many versions.
+    rng = random.Random(4)
+    base = [words(rng, 150) for _ in range(5)]
+    texts = base + [edited(b, 3) for b in base] + [edited(b, 18) for b in base for _ in range(1000)]
+    got = near_copy_classes(spark.createDataFrame([(i, " ".join(t), "s") for i, t in enumerate(texts)], SCHEMA))
+    assert {(r.doc_id, r.class_id) for r in got.filter("links > 0").collect()} == {(i, i % 5) for i in range(10)}
+
+
 def test_lines_on_many_sites_go(spark):
     rows = [(i, f"own {i}\nshared line \n\nrare", f"s{i}" if i < 9 else "s0") for i in range(12)] + [(99, None, None)]
     rows += [(50, "rare\nkept", "s1")]
