@@ -1,13 +1,13 @@
 """Sanitising personal data by what terms disclose.
 
 Patterns find e-mail addresses, network addresses, card and phone numbers.
-Words that stand beside them can give the same person away: a name that the
-corpus shows again and again next to one address, and hardly anywhere else,
-discloses it.  Co-occurrence over all documents estimates how many bits a term
-reveals about an entity, and terms above the threshold are treated like the
-entity itself.
+Other words of the same texts can give the same person away: a name that the
+corpus shows again and again together with one address, and hardly anywhere
+else, discloses it.  Co-occurrence over all documents estimates how many bits a
+term reveals about an entity, and terms above the threshold are treated like the
+entity itself wherever they stand, also in texts without the entity.
 
-Everything runs as Spark SQL expressions, and no text is shuffled.
+Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -17,14 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.operators.staging import Workspace
+from searchcredit.operators.staging import Workspace, broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_BITS = 8.0
 MIN_TEXTS = 3
 MIN_SHARE = 0.5
-NEIGHBOURS = 3
-_REACH = 80
 _MARK = "\x01"
 
 # Separators that stand between two characters of their kind are marked first.
@@ -35,17 +33,19 @@ _EMAIL = rf"(?:\G|(?<!{_EMAIL_LOCAL})){_EMAIL_LOCAL}+@[A-Za-z0-9-]+{_MARK}[A-Za-
 _IP = r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
 _CARD = rf"[0-9][0-9{_MARK}]+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_WORD = r"[\p{L}][\p{L}'-]*"
+# Marks before the first and after the last letter of a word do not belong to it.
+_WORD = r"[\p{L}][\p{L}'-]*(?<=\p{L})"
+_LEADING = r"(?:\G|(?<![\p{L}'-]))['-]"
 
 
 def _marked(text: Column, before: str, separator: str, after: str) -> Column:
     return F.regexp_replace(F.translate(text, _MARK, "\x02"), f"(?<={before}){separator}(?={after})", _MARK)
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str | Column) -> Column:
     """(start, end, found) of all matches, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    gaps = F.transform(F.split(text, F.lit(pattern), -1), F.length)
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
     def add(state: Column, pair: Column) -> Column:
@@ -110,50 +110,54 @@ def _is_kind(kind: str) -> Callable[[Column], Column]:
     return lambda x: x["kind"] == kind
 
 
-def _neighbours(found: DataFrame) -> DataFrame:
-    """The words next to every entity, with their place in the text.
+def _without(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of all spans and of marks before words."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
 
-    ``found`` has the spans of every text and the entities with the stretches
-    of text before and after them.
-    """
-    entities = found.select("key", "chars", "spans", F.inline("entities"))
-    # A word at the far edge of a stretch may be cut in two.
-    before = F.filter(_located(F.col("before"), _WORD), lambda x: (x["start"] > 0) | (F.length("before") < _REACH))
-    after = F.filter(_located(F.col("after"), _WORD), lambda x: (x["end"] < _REACH))
-    near = F.concat(
-        F.transform(
-            F.slice(F.reverse(before), 1, NEIGHBOURS),
-            lambda x: F.struct((x["start"] + F.col("start") - F.length("before")).alias("at"), x["found"].alias("word")),
-        ),
-        F.transform(F.slice(after, 1, NEIGHBOURS), lambda x: F.struct((x["start"] + F.col("end")).alias("at"), x["found"].alias("word"))),
-    )
-    words = entities.select("key", "chars", "spans", "entity", F.inline(near)).withColumn("until", F.col("at") + F.length("word"))
-    apart = F.forall("spans", lambda s: (s["end"] <= F.col("at")) | (s["start"] >= F.col("until")))
-    return words.filter(apart).select("key", "chars", "entity", "at", "until", F.lower("word").alias("term"))
-
-
-def _disclosing(neighbours: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
-    """(term, entity) pairs in which the term gives the entity away.
+    def blank(state: Column, s: Column) -> Column:
+        start = F.greatest(state["at"], s["start"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        grown = F.concat(state["out"], gap, F.repeat(F.lit(" "), s["end"] - start))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), grown.alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    blanked = F.aggregate(ordered, start, blank, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.regexp_replace(F.when(F.size(spans) > 0, blanked).otherwise(text), _LEADING, " ")
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """(key, word, term) of the different words of every text; terms are in lower case."""
+    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)))).alias("word"))
+    return words.withColumn("term", F.lower("word"))
+
+
+def _disclosing(found: DataFrame, space: Workspace) -> DataFrame:
+    """Terms that give an entity away.
 
     A term discloses an entity if they stand together in ``MIN_TEXTS``
     different texts, in ``MIN_SHARE`` of all texts with the term, and if
     seeing the term makes the entity more likely by ``MIN_BITS`` bits.
     """
-    pairs = neighbours.groupBy("term", "entity").agg(F.count_distinct("key").alias("both"))
-    # A term stands in at least as many texts as it stands in beside any entity,
+    most = found.count() / 2**MIN_BITS
+    held = space.stage(found.select("key", F.explode("entities").alias("entity")).distinct(), "held")
+    # Neither side of a pair with so many bits can stand in more texts than ``most``.
+    known = held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).filter(F.col("with_entity").between(MIN_TEXTS, most))
+    known = space.stage(known, "entities")
+    held = space.stage(held.join(known.select("entity"), "entity"), "known")
+    keys = broadcast_if_small(held.select("key").distinct())
+    words = space.stage(_words(found.filter(F.size("entities") > 0).join(keys, "key")).select("key", "term").distinct(), "words")
+    # A term stands in at least as many texts as it stands in together with any entity,
     # so common words drop out before the corpus is searched for them.
-    beside = neighbours.groupBy("term").agg(F.count_distinct("key").alias("beside"))
+    beside = words.groupBy("term").agg(F.count(F.lit(1)).alias("beside")).filter(F.col("beside").between(MIN_TEXTS, most))
+    beside = space.stage(beside, "beside")
+    pairs = words.join(beside.select("term"), "term").join(held, "key").groupBy("term", "entity").agg(F.count(F.lit(1)).alias("both"))
     likely = pairs.filter(F.col("both") >= MIN_TEXTS).join(beside, "term").filter(F.col("both") >= MIN_SHARE * F.col("beside"))
     together = space.stage(likely.drop("beside"), "together")
-    # Written first, so that Spark knows its size and can filter the words where they are read.
-    terms = space.stage(together.select("term").distinct(), "terms")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    used = texts.select(F.xxhash64("text").alias("key"), F.explode(words).alias("term")).join(terms, "term")
-    used = used.groupBy("term").agg(F.count_distinct("key").alias("with_term"))
-    known = neighbours.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
-    bits = F.log2(F.col("both") * F.lit(float(texts.count())) / (F.col("with_term") * F.col("with_entity")))
+    terms = broadcast_if_small(space.stage(together.select("term").distinct(), "terms"))
+    used = _words(found).join(terms, "term").groupBy("term").agg(F.count_distinct("key").alias("with_term"))
+    bits = F.log2(F.col("both") * F.lit(most * 2**MIN_BITS) / (F.col("with_term") * F.col("with_entity")))
     rated = together.join(used, "term").join(known, "entity")
-    return rated.filter((bits >= MIN_BITS) & (F.col("both") >= MIN_SHARE * F.col("with_term"))).select("term", "entity")
+    return rated.filter((bits >= MIN_BITS) & (F.col("both") >= MIN_SHARE * F.col("with_term"))).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -167,21 +171,18 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     kept = [docs[c] for c in docs.columns if c not in (text_col, "spans")]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), text.alias("text")).withColumn("spans", base_spans(F.col("text")))
-    entities = F.transform(
-        "spans",
-        lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("entity"),
-            F.substring("text", F.greatest(s["start"] - _REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(_REACH))).alias("before"),
-            F.substring("text", s["end"] + 1, F.lit(_REACH)).alias("after"),
-        ),
-    )
-    found = space.stage(rows.select("row", F.xxhash64("text").alias("key"), F.length("text").alias("chars"), "spans", entities.alias("entities")), "found")
-    neighbours = space.stage(_neighbours(found.filter(F.size("spans") > 0)), "neighbours")
-    given_away = _disclosing(neighbours, docs.select(text.alias("text")), space)
-    span = F.struct(F.lit("term").alias("kind"), F.col("at").alias("start"), F.col("until").alias("end"))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"]))))
+    found = rows.select("row", F.xxhash64("text").alias("key"), F.length("text").alias("chars"), "spans", entities.alias("entities"), _without(F.col("text"), F.col("spans")).alias("rest"))
+    found = space.stage(found, "found")
+    given_away = broadcast_if_small(space.stage(_disclosing(found, space), "disclosing"))
+    marked = _words(found).join(given_away, "term").groupBy("key").agg(F.collect_set("word").alias("words"))
+    marked = space.stage(marked, "marked")
+    marked = broadcast_if_small(marked, marked.agg(F.sum(F.size("words"))).first()[0] or 0)
+    # Words hold letters, hyphens and apostrophes only, which stand for themselves in a pattern.
+    pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join("words", "|"), F.lit(r")(?!['-]*\p{L})"))
+    places = F.transform(_located(F.col("rest"), pattern), _named("term"))
     # Copies of a text have the same spans, so they are listed once.
-    terms = neighbours.join(given_away, ["term", "entity"]).groupBy("key", "chars").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    terms = found.select("key", "chars", "rest").join(marked, "key").select("key", "chars", places.alias("terms")).dropDuplicates(["key", "chars"])
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     out = found.select("row", "key", "chars", "spans").join(terms, ["key", "chars"], "left")
     return out.select("row.*", F.concat("spans", F.coalesce("terms", none)).alias("spans")).drop("_")

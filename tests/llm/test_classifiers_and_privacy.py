@@ -60,3 +60,15 @@ def test_a_name_that_discloses_an_address_is_found(spark):
     found = find_personal_data(docs).filter(F.size("spans") > 0).join(docs, "doc_id")
     clean = found.select(sanitised(F.col("text"), F.col("spans")).alias("text")).collect()
     assert len(clean) == 4 and all("[term] [email]" in r.text and "Zorblat" not in r.text for r in clean)
+
+
+def test_a_disclosing_name_is_found_wherever_it_stands(spark):
+    # The name and the address are made up for the test.
+    rng = random.Random(5)
+    rows = [f"-Zorblat {text(rng)} zo@post.example, {text(rng)} ZORBLAT" for _ in range(4)] + [f"{text(rng)} 'Zorblat' {text(rng)}"]
+    docs = spark.createDataFrame(list(enumerate(rows + [text(rng) for _ in range(2000)])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).filter(F.size("spans") > 0).collect()}
+    for i, row in enumerate(rows):
+        places = [(m.start(), m.end()) for m in re.finditer("zorblat", row, re.IGNORECASE)]
+        assert [(s.start, s.end) for s in found.pop(i) if s.kind == "term"] == places
+    assert not found
