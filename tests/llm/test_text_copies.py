@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from searchcredit.llm import shared_passages as sp
-from searchcredit.llm.fingerprints import add_fingerprints, find_within
+from searchcredit.llm.fingerprints import RADIUS, add_fingerprints, count_within, find_within
 from searchcredit.llm.near_copies import near_copy_classes
 from searchcredit.llm.site_lines import remove_shared_lines
 from searchcredit.llm.suffix_order import suffix_array
@@ -105,3 +105,11 @@ def test_search_finds_all_fingerprints_in_reach(spark, rows):
     near = {(a, b) for a in values for b in values if (int(a, 16) ^ int(b, 16)).bit_count() <= 12}
     found = {(r.query, r.match) for r in find_within(prints, prints, radius=12).collect()}
     assert found == near and len(near) > len(values)
+
+
+def test_edited_copies_are_counted_within_the_radius(spark, rows):
+    prints = add_fingerprints(spark.createDataFrame(rows, SCHEMA), {"text": "fingerprint"})
+    by_id = {r.doc_id: r.fingerprint for r in prints.collect()}
+    near = {a: sum(0 < (int(a, 16) ^ int(b, 16)).bit_count() <= RADIUS for b in set(by_id.values())) for a in by_id.values()}
+    found = {r.fingerprint: r.found for r in count_within(prints, prints).collect()}
+    assert found == near and all(found[by_id[i]] for i in range(6))
