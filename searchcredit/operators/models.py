@@ -107,24 +107,36 @@ WEEKDAY_PENALTY = 1.0
 LONGEST_PAUSE_DAYS = 30
 
 
-def log_span(hits_per_day: pd.Series) -> tuple[pd.Period, pd.Period]:
-    """First and last day of the stretch of days that holds most hits.
+#: Stretches with a smaller share of all hits, or of a usual day's hits, come from wrong clocks.
+LEAST_SHARE, LEAST_DAY_SHARE = 0.001, 0.5
 
-    Stretches are parted by ``LONGEST_PAUSE_DAYS`` without a hit, so that a
-    few hits with a wrong clock do not move the log's end.  The index holds
-    daily periods.
+
+def log_span(hits_per_day: pd.Series) -> tuple[pd.Period, pd.Period, pd.PeriodIndex]:
+    """First and last day of the log, and the days of pauses between them.
+
+    Stretches are parted by ``LONGEST_PAUSE_DAYS`` without a hit.  Those with
+    hardly any hits are left out, so that a few hits with a wrong clock do not
+    move the log's end.  The index holds daily periods.
     """
     days = hits_per_day.sort_index()
     number = pd.Series(days.index.astype("int64"), index=days.index)
     stretch = (number.diff() > LONGEST_PAUSE_DAYS).cumsum()
-    fullest = days[stretch == days.groupby(stretch).sum().idxmax()]
-    return fullest.index[0], fullest.index[-1]
-
-
-def _fit_engine(history: pd.DataFrame, first: pd.Period, last: pd.Period, horizon: int = 7) -> pd.DataFrame:
-    """Linear trend plus penalised weekday effects; days without credit count 0."""
+    hits = days.groupby(stretch).sum()
+    usual = days[stretch == hits.idxmax()].mean()
+    kept = hits.index[hits >= max(LEAST_SHARE * hits.sum(), LEAST_DAY_SHARE * usual)]
+    spans = [days.index[stretch == k] for k in kept]
+    pauses = [d for a, b in zip(spans, spans[1:]) for d in pd.period_range(a[-1] + 1, b[0] - 1, freq="D")]
+    return spans[0][0], spans[-1][-1], pd.PeriodIndex(pauses, freq="D")
+
+
+def _fit_engine(
+    history: pd.DataFrame, first: pd.Period, last: pd.Period, horizon: int = 7, pauses: pd.PeriodIndex | None = None
+) -> pd.DataFrame:
+    """Linear trend plus penalised weekday effects; days without credit count 0, pauses of the log do not count."""
     days = pd.PeriodIndex(history["search_day"], freq="D")
     full = pd.period_range(first, last, freq="D")
+    if pauses is not None:
+        full = full[~full.isin(pauses)]
     future = pd.period_range(last + 1, periods=horizon, freq="D")
     y = pd.Series(history["revenue"].to_numpy(float), index=days).reindex(full, fill_value=0.0).to_numpy()
 
@@ -163,10 +175,10 @@ def daily_revenue_forecast(enriched: DataFrame, horizon: int = 7) -> DataFrame:
     if not rows:
         return enriched.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     index = pd.PeriodIndex.from_ordinals([r["day"] for r in rows], freq="D")
-    first, last = log_span(pd.Series([r["hits"] for r in rows], index=index))
+    first, last, pauses = log_span(pd.Series([r["hits"] for r in rows], index=index))
     in_log = F.unix_date("search_day").between(first.ordinal, last.ordinal)
     return revenue.filter(in_log).groupBy("search_engine_domain").applyInPandas(
-        lambda pdf: _fit_engine(pdf, first, last, horizon), schema=FORECAST_SCHEMA
+        lambda pdf: _fit_engine(pdf, first, last, horizon, pauses), schema=FORECAST_SCHEMA
     )
 
 

@@ -81,6 +81,19 @@ def test_forecast_starts_after_the_log_for_every_engine(spark):
     assert {r["history_days"] for r in got} == {10} and len(got) == 14
 
 
+def test_forecast_uses_the_log_on_both_sides_of_a_pause(spark):
+    # Invented visits: engine b earns only in the short stretch after a pause of 60 days.
+    rows = []
+    for engine, days in (("a", range(12)), ("b", range(72, 76))):
+        for i in days:
+            at = 1772323200 + i * 86400  # from 2026-03-01
+            rows += [(f"{engine}{i}", str(at), None, None, None, f"http://{engine}.example/?q=x"),
+                     (f"{engine}{i}", str(at + 60), None, "1", "c;p;1;50;", None)]
+    got = models.daily_revenue_forecast(made_up_hits(spark, rows)).collect()
+    assert {r["search_engine_domain"] for r in got} == {"a.example", "b.example"}
+    assert min(r["forecast_day"] for r in got) == dt.date(2026, 5, 16) and {r["history_days"] for r in got} == {16}
+
+
 def test_markov_chain_on_a_small_journey_set():
     # Invented journeys: start->a->conversion twice, start->b->null once, start->a->b->conversion once.
     counts = {
