@@ -139,6 +139,9 @@ def _sorted_passages(cut: DataFrame, length: int) -> DataFrame:
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("key", "gram", "copied", "start", "part")), strict=True):
+                # Repeated rows bring the same stretch of the same text again.
+                if held and (row[0], row[1], row[3]) == (held[-1][0], held[-1][1], held[-1][3]):
+                    continue
                 if volume > _SORT_BYTES and row[1] != held[-1][1]:
                     yield finish()
                     held, volume = [], 0
@@ -147,7 +150,7 @@ def _sorted_passages(cut: DataFrame, length: int) -> DataFrame:
         if held:
             yield finish()
 
-    return cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, "key long, start int, end int")
+    return cut.repartition("gram").sortWithinPartitions("gram", "key", "start").mapInArrow(sort, "key long, start int, end int")
 
 
 def _counted_passages(cut: DataFrame, length: int, space: Workspace) -> DataFrame:

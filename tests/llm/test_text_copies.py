@@ -8,6 +8,7 @@ import pytest
 from searchcredit.llm import shared_passages as sp
 from searchcredit.llm.fingerprints import RADIUS, add_fingerprints, count_within, find_within
 from searchcredit.llm.near_copies import near_copy_classes
+from searchcredit.llm.shared_passages import remove_shared_passages
 from searchcredit.llm.site_lines import remove_shared_lines
 from searchcredit.llm.suffix_order import suffix_array
 
@@ -113,3 +114,12 @@ def test_edited_copies_are_counted_within_the_radius(spark, rows):
     near = {a: sum(0 < (int(a, 16) ^ int(b, 16)).bit_count() <= RADIUS for b in set(by_id.values())) for a in by_id.values()}
     found = {r.fingerprint: r.found for r in count_within(prints, prints).collect()}
     assert found == near and all(found[by_id[i]] for i in range(6))
+
+
+def test_passages_shared_with_a_row_that_repeats_very_often(spark):
+    # Both texts are made up for the test.
+    rng = random.Random(6)
+    often, own = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (1200, 600))
+    docs = spark.createDataFrame([(1, often)] * 9000 + [(2, often[:600] + "-" + own)], "doc_id long, text string")
+    got = {(r.doc_id, bytes(r.kept).decode()) for r in remove_shared_passages(docs).select("doc_id", "kept").distinct().collect()}
+    assert got == {(1, ""), (2, "-" + own)}
