@@ -1,8 +1,8 @@
-"""Join of near copies: Jaccard similarity of word shingles by an LSH forest.
+"""Join of near copies: Jaccard similarity of word shingles by bands of MinHash values.
 
-Each text gets a MinHash signature, dealt over the trees of a forest.  Texts
-under one prefix of a tree are candidates.  Shorter prefixes find more, so the
-prefix is shortened until the wanted recall at the threshold is reached.
+Each text gets a MinHash signature, dealt over a number of trees.  Texts with the
+same prefix in one tree are candidates.  Shorter prefixes find more, so one length
+for all texts is chosen that reaches the wanted recall at the threshold.
 
 Candidates under a prefix are first tied to one leader there, and ties whose
 signatures are far apart are cut.  Where a text was cut from its leader, it may
