@@ -13,9 +13,11 @@ from searchcredit.operators.staging import Workspace
 _ROW_BITS = 33
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Add ``position`` 1..n in the total order ``order`` (which must be a key).
 
+    Tables of more than two billion rows need a ``kind`` of ``long``.
+
     The rows are range-partitioned and sorted by ``order``; each row's
     position is its index inside its sorted partition plus the row count of
     all earlier partitions.  Only the per-partition counts (one row per
@@ -42,7 +44,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     positioned = sorted_rows.join(F.broadcast(offsets), "_part")
     within = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
     return positioned.select(
-        (F.col("_offset") + within + 1).cast("int").alias(name),
+        (F.col("_offset") + within + 1).cast(kind).alias(name),
         *[c for c in df.columns],
     )
 
