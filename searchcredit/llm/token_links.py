@@ -13,6 +13,7 @@ tells regular correspondences from chance ones.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,9 +23,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from searchcredit.llm.batches import pieces, texts_of
 from searchcredit.llm.bpe import byte_symbols
@@ -34,6 +35,8 @@ SHIFT = 1 << 20  # ids of both vocabularies are below this
 PIECE_BYTES = 2_000_000
 _STRETCH = 200_000
 _LARGE_GROUP = 256
+# How byte-level vocabularies without a pattern of their own cut a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Neither tokenizer has tokens that reach over a single blank between two letters.
 _SEAM = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 
@@ -65,16 +68,24 @@ class TokenizerPair:
     """A byte-level tokenizer and a piece tokenizer with byte fallback."""
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        model = json.loads(byte_level)["model"]
         symbols = {c: b for b, c in enumerate(byte_symbols())}
-        first = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.first_bytes = [bytes(symbols[c] for c in token) if symbols.keys() >= set(token) else token.encode() for token in first]
-        second = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if symbols.keys() >= set(token)}
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        merged = [model["vocab"][a + b] for a, b in pairs]
+        if merged != sorted(merged):
+            raise ValueError("expected a vocabulary whose ids ascend in the order of its merges")
+        ranks = {token: i for token, i in ranks.items() if len(token) == 1 or merged[0] <= i <= merged[-1]}
+        self.first = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
+        pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         self.second_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(second)
+            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
+        self.lengths = [np.array([len(b) for b in table]) for table in (self.first_bytes, self.second_bytes)]
         self.digits = _digits(max(len(self.first_bytes), len(self.second_bytes)))
 
     def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
@@ -82,7 +93,7 @@ class TokenizerPair:
         parts = [stretches(t) for t in texts]
         flat = list(chain.from_iterable(parts))
         both = (
-            [e.ids for e in self.first.encode_batch([" " + p for p in flat], add_special_tokens=False)],
+            [self.first.encode_ordinary(" " + p) for p in flat],
             self.second.encode(flat, num_threads=1),
         )
         held: tuple[list, list] = ([], [])
@@ -95,10 +106,10 @@ class TokenizerPair:
             for side, i in zip(held, ids, strict=True):
                 side.append(i if same else [])
         out = []
-        for table, side in zip((self.first_bytes, self.second_bytes), held, strict=True):
+        for lengths, side in zip(self.lengths, held, strict=True):
             counts = np.array([len(i) for i in side], np.int64)
             ids = np.fromiter(chain.from_iterable(side), np.int64, int(counts.sum()))
-            out.append(Tokens(ids, np.cumsum(np.array([len(b) for b in table])[ids]), counts))
+            out.append(Tokens(ids, np.cumsum(lengths[ids]), counts))
         return out[0], out[1]
 
 
