@@ -32,7 +32,7 @@ from searchcredit.llm.bpe import byte_symbols
 from searchcredit.operators.staging import Workspace, broadcast_if_small
 
 SHIFT = 1 << 20  # ids of both vocabularies are below this
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 700_000
 _STRETCH = 200_000
 _LARGE_GROUP = 256
 # How byte-level vocabularies without a pattern of their own cut a text into words.
