@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
+#: Characters of words that a Python worker may remember from one piece to the next.
+CACHE_CHARS = 2_000_000
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -31,3 +34,13 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
 def texts_of(piece: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a slice; null counts as empty."""
     return [x or "" for x in piece.column(column).to_pylist()]
+
+
+def forget_if_large(cache: dict[str, Any], limit: int = CACHE_CHARS) -> None:
+    """Empty a cache of words once they hold more than ``limit`` characters.
+
+    Called after each piece, so that a worker keeps no large cache for the
+    stages that follow.
+    """
+    if sum(map(len, cache)) > limit:
+        cache.clear()

@@ -18,16 +18,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.llm.batches import pieces, texts_of
+from searchcredit.llm.batches import forget_if_large, pieces, texts_of
 
 WORD_END = "</w>"
 _NONE = np.int64(2**62)
 _CELLS = 1 << 21
-_CACHE_WORDS = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -151,48 +150,48 @@ class BytePairCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [list(self._split(t)) for t in texts]
-        if len(self.cache) > _CACHE_WORDS:
-            self.cache.clear()
         new = list({w for parts in split for special, words in parts if not special for w in words} - self.cache.keys())
         self.cache.update(zip(new, self.encode_words(new), strict=True))
-        return [
+        encoded = [
             b"".join(self.special[words[0]] if special else b"".join(map(self.cache.__getitem__, words)) for special, words in parts)
             for parts in split
         ]
+        forget_if_large(self.cache)
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces as this vocabulary prescribes."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_codecs: dict[str, BytePairCodec] = {}
+_latest: list = [None, None]
 
 
-def _codec(name: str) -> BytePairCodec:
-    """The codec of a file that Spark has sent to the executors, built once per worker."""
-    if name not in _codecs:
-        with open(SparkFiles.get(name), encoding="utf-8") as file:
-            _codecs[name] = BytePairCodec(file.read())
-    return _codecs[name]
+def _codec(key: bytes, shared: Broadcast) -> BytePairCodec:
+    """The codec of a vocabulary; a worker keeps the latest one only."""
+    if _latest[0] != key:
+        _latest[:] = key, BytePairCodec(shared.value)
+    return _latest[1]
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text_col: str = "text", digests: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded`` in place of the text.
 
-    ``vocabulary`` is the path of a tokenizer file; Spark sends it to every
+    ``vocabulary`` is the path of a tokenizer file, which is sent to every
     executor.  Null and empty texts have no tokens.  With ``digests`` the ids
     and the decoded text are replaced by ``n_tokens``, ``ids_sha256`` and
     ``decoded_sha256``.  Input columns named like a result column are replaced.
     """
-    docs.sparkSession.sparkContext.addFile(vocabulary)
-    name = os.path.basename(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = file.read()
+    key, shared = hashlib.sha256(definition.encode()).digest(), docs.sparkSession.sparkContext.broadcast(definition)
     added = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>, decoded string"
     new = [field.split(" ")[0] for field in added.split(", ")]
     kept = [c for c in docs.columns if c not in {text_col, *new}]
     rows = docs.select(*kept, F.col(text_col))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = _codec(key, shared)
         for piece in pieces(batches, text_col):
             encoded = codec.encode(texts_of(piece, text_col))
             if digests:

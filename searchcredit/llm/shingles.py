@@ -12,16 +12,17 @@ SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
-    known = _powers[base]
-    while len(known) < n:
-        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 2**64))])
-    _powers[base] = known
-    return known[:n]
+    """The first ``n`` powers of ``base`` modulo 2**64.
+
+    They are worked out anew each time, as a worker would otherwise keep the
+    table of its longest text for good.
+    """
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

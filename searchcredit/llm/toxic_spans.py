@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.llm.batches import pieces, texts_of
+from searchcredit.llm.batches import forget_if_large, pieces, texts_of
 from searchcredit.llm.labelled import held_out, labelled_sample
 
 TOKEN = re.compile(r"\w+")
@@ -29,7 +29,6 @@ THRESHOLD = 0.3
 PREFERENCE = 8
 _SEGMENT = 256
 _FIT_CHAINS = 2048
-_CACHE_WORDS = 800_000
 _SPREAD = 30.0
 
 
@@ -106,12 +105,11 @@ class SpanTagger:
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Marginals of all tokens and the number of tokens of each text."""
         tokens = [TOKEN.findall(t.lower()) for t in texts]
-        if len(self.cache) > _CACHE_WORDS:
-            self.cache.clear()
         for word in {w for ws in tokens for w in ws} - self.cache.keys():
             self.cache[word] = self._score(word)
         sizes = np.array([len(ws) for ws in tokens], np.int64)
         odds = np.fromiter((self.cache[w] for ws in tokens for w in ws), float, int(sizes.sum()))
+        forget_if_large(self.cache)
         return _marginals(odds, sizes, self.step)[0], sizes
 
     def document_scores(self, marginals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
