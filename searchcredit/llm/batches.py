@@ -17,7 +17,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
     """Slices of the batches with about ``limit`` bytes of text each.
 
     Every slice has one row at least, so a text above the limit comes alone
-    and whole.
+    and whole.  At the end of a partition the worker gives back what it no
+    longer needs.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
@@ -29,6 +30,17 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark uses a Python worker again for later tasks, also of stages that need
+    the memory for something else.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def texts_of(piece: pa.RecordBatch, column: str = "text") -> list[str]:

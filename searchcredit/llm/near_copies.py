@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.llm.batches import pieces, texts_of
+from searchcredit.llm.batches import pieces, release_memory, texts_of
 from searchcredit.llm.shingles import mix, shingle_hashes, word_hashes
 from searchcredit.operators.components import connected_components
 from searchcredit.operators.staging import Workspace, broadcast_if_small
@@ -202,6 +202,7 @@ def _compare_in_blocks(members: DataFrame, column: str, compare_all: Callable[[l
                 held.append((*row, values[ends[i] : ends[i + 1]].copy()))
         if len(held) > 1:
             yield finish()
+        release_memory()
 
     return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "set_key long, links long, tie long")
 

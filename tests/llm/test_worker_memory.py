@@ -18,17 +18,18 @@ def test_powers_wrap_around():
     assert powers(2**63 + 1, 3).dtype == np.uint64
 
 
-def test_a_long_text_leaves_no_large_table_behind():
+def test_a_long_text_leaves_nothing_behind():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         codec = BytePairCodec(file.read())
-    tagger = SpanTagger()
-    steps = [lambda t: shingle_sets([t]), lambda t: codec.encode([t]), lambda t: tagger.tag([t])]
-    for step in steps:
-        step("warm up")
-    text = " ".join(f"word{i}" for i in range(400_000))
-    for step in steps:
-        tracemalloc.start()
-        step(text)
-        left, peak = tracemalloc.get_traced_memory()
-        tracemalloc.stop()
-        assert left < 2_000_000 < peak
+    tagger, text = SpanTagger(), " ".join(f"word{i}" for i in range(250_000))
+    codec.encode([text[:1000]])
+    assert codec.cache  # few words are remembered
+    codec.encode([text])
+    tagger.tag([text])
+    assert not codec.cache and not tagger.cache
+    shingle_sets(["warm up"])
+    tracemalloc.start()
+    shingle_sets([text])
+    left, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert left < 100_000 < peak
