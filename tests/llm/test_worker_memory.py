@@ -21,7 +21,7 @@ def test_powers_wrap_around():
 def test_a_long_text_leaves_nothing_behind():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         codec = BytePairCodec(file.read())
-    tagger, text = SpanTagger(), " ".join(f"word{i}" for i in range(250_000))
+    tagger, text = SpanTagger(), " ".join(f"word{i}" for i in range(250_000)).translate(str.maketrans("0123456789", "abcdefghij"))
     codec.encode([text[:1000]])
     assert codec.cache  # few words are remembered
     codec.encode([text])
