@@ -31,13 +31,17 @@ def parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     The parser ignores what follows the first value, so the payload is parsed
     inside an object of two fields: text after it would break that object or
-    add fields to it.
+    add fields to it.  The parse sits behind a one-element generator, as it
+    would otherwise be repeated for every field that is read from it.
     """
     whole = F.try_parse_json(F.concat(F.lit('{"payload":'), F.col(payload), F.lit(',"end":1}')))
-    fields = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
-    v = F.try_variant_get(whole, "$.payload", "variant")
-    is_object = (F.size(fields) == 2) & F.schema_of_variant(v).startswith("OBJECT")
-    return df.withColumn("_v", F.when(is_object, v))
+
+    def one_object(parsed_whole: Column) -> Column:
+        fields = F.map_keys(F.try_variant_get(parsed_whole, "$", "map<string,variant>"))
+        v = F.try_variant_get(parsed_whole, "$.payload", "variant")
+        return F.struct(F.when((F.size(fields) == 2) & F.schema_of_variant(v).startswith("OBJECT"), v).alias("_v"))
+
+    return df.select("*", F.inline_outer(F.transform(F.array(whole), one_object)))
 
 
 def text_at(path: str, v: str = "_v") -> Column:
@@ -80,7 +84,10 @@ def _job_fields(job_events: DataFrame) -> DataFrame:
 
 
 def failed_runs(job_events: DataFrame, watched_jobs: DataFrame) -> DataFrame:
-    """FAILED state changes of watched jobs, one row per delivered event."""
+    """FAILED state changes of watched jobs, one row per delivered event.
+
+    A time that is not text is no time.
+    """
     ev = _job_fields(job_events).filter(
         (F.col("_source") == JOB_SOURCE) & (F.col("_detail_type") == STATE_CHANGE) & (F.col("_state") == FAILED)
     )
@@ -89,7 +96,7 @@ def failed_runs(job_events: DataFrame, watched_jobs: DataFrame) -> DataFrame:
         "event_id",
         F.col("_job_name").alias("job_name"),
         F.try_variant_get(F.col("_v"), "$.detail.jobRunId", "string").alias("job_run_id"),
-        F.try_variant_get(F.col("_v"), "$.time", "string").alias("event_time"),
+        F.col("_time").alias("event_time"),
         "alert_topic",
     )
 

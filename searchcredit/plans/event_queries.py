@@ -55,7 +55,7 @@ def failed_job_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FAILED_JOB_RUNS_SQL = f"""SELECT e.event_id, w.job_name, json_extract_string(e.payload, '$.detail.jobRunId') AS job_run_id,
-  json_extract_string(e.payload, '$.time') AS event_time, w.alert_topic
+  {_text("$.time").replace("payload", "e.payload")} AS event_time, w.alert_topic
 FROM {_JE} e JOIN watched_jobs w ON json_extract_string(e.payload, '$.detail.jobName') = w.job_name
 WHERE json_valid(e.payload) AND json_type(e.payload) = 'OBJECT'
   AND json_extract_string(e.payload, '$.source') = 'aws.glue'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import urllib.parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +52,7 @@ TSV_READ_OPTIONS = {
 }
 
 
-def read_hits(spark: SparkSession, path: str) -> DataFrame:
+def read_hits(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read tab-delimited hit logs at ``path`` into the 12-column schema."""
     return spark.read.options(**TSV_READ_OPTIONS).schema(HIT_SCHEMA).csv(path)
 
@@ -85,6 +86,11 @@ def with_inbound_key(df: DataFrame, root_uri: str) -> DataFrame:
     return df.withColumn("inbound_key", relative_key(F.col("_metadata.file_path"), root_uri))
 
 
+def without_patterns(path: str) -> str:
+    """A path whose brackets, stars and question marks stand for themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_landed_hits(spark: SparkSession, root: str) -> DataFrame:
     """Read every hit file below ``root``, tagging rows with their object key.
 

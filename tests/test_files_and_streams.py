@@ -116,6 +116,24 @@ def test_stream_reports_per_file_and_restart(spark, scratch):
     assert sorted(tuple(r) for r in cumulative.collect()) == [("google.com", "ipod", 0, 1), ("google.com", "zune", 25, 1)]
 
 
+def test_every_landed_file_gets_a_report(spark, scratch):
+    inbox, root, ckpt = (os.path.join(scratch, x) for x in ("inbox", "reports", "ckpt"))
+    header = "search_engine_domain\tsearch_keyword\trevenue\n"
+
+    def report(key):
+        folder = os.path.join(root, "inbound_key=" + key)
+        return "".join(open(os.path.join(folder, n), encoding="utf-8").read() for n in visible(folder) if n.startswith("part-"))
+
+    write(os.path.join(inbox, "only header.tsv"), [])
+    fr.stream_file_reports(spark, inbox, root, ckpt).awaitTermination()
+    assert report("only header.tsv") == header
+    write(os.path.join(inbox, "later.tsv"), [])
+    write(os.path.join(inbox, "odd [1]{2}.tsv"), [line("a", "1000000001", ref=G + "ipod")])
+    fr.stream_file_reports(spark, inbox, root, ckpt).awaitTermination()
+    assert report("later.tsv") == header and len(visible(root)) == 3
+    assert [tuple(r) for r in fr.read_file_reports(spark, root).collect()] == [("odd [1]{2}.tsv", "google.com", "ipod", 0)]
+
+
 def test_stream_hourly_searches_survive_restart(spark, scratch):
     inbox, table, ckpt = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt"))
     write(os.path.join(inbox, "f1.tsv"), [line("a", "1000000001", ref=G + "ipod"), line("b", "1000000100", ref=G + "x")])

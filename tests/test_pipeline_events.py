@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from searchcredit.operators import pipeline_events as pe
+from searchcredit.streaming import event_streams as es
 from searchcredit.streaming.event_streams import EVENT_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -81,6 +82,24 @@ def test_failure_rule_and_notifications(spark):
     assert notes == [("j1", "report-failures", 'Glue job "report-job" has FAILED at 2026-03-01T00:00:07Z.')]
 
 
+def test_a_time_that_is_no_text_gives_no_alert(spark, scratch):
+    _, _, watched = frames(spark)
+    events = spark.createDataFrame([("n1", T0, job("FAILED", time="5")), ("n2", T0, job("FAILED"))], EVENT_SCHEMA)
+    assert [r["event_id"] for r in pe.event_alert_texts(events).collect()] == ["n2"]
+    assert [r["event_id"] for r in pe.failure_notifications(events, watched).collect()] == ["n2"]
+    assert pe.alert_volume_daily(pe.failure_messages(events, watched)).first()["alerts"] == 1
+    events.write.parquet(scratch + "/events")
+    es.stream_failure_notifications(spark, scratch + "/events", watched, scratch + "/alerts", scratch + "/checkpoint").awaitTermination()
+    assert [r["event_id"] for r in spark.read.parquet(scratch + "/alerts").collect()] == ["n2"]
+
+
+def test_each_payload_is_parsed_once(spark):
+    storage, jobs, watched = frames(spark)
+    for rows, feeds in ((pe.event_alerts(storage, jobs), 2), (pe.arrival_paths(storage), 1), (pe.job_run_outcomes(jobs), 1), (pe.failed_runs(jobs, watched), 1)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json") == feeds
+
+
 def test_malformed_and_outcomes(spark):
     storage, jobs, _ = frames(spark)
     bad = sorted((r["feed"], r["event_id"], r["reason"]) for r in pe.malformed_events(storage, jobs).collect())
