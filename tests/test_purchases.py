@@ -46,9 +46,9 @@ def test_page_paths_equal_a_plain_count(spark):
     rows = []
     for i in range(60):
         time = 10**9
-        for _ in range(rng.randint(5, 25)):
-            time += rng.choice([0, 30, 60, 60, 60, 60, 2000])
-            order = rng.random() < 0.15
+        for _ in range(rng.randint(20, 50)):
+            time += rng.choice([0, 30, 60, 60, 60, 60, 60, 60, 60, 2000])
+            order = rng.random() < 0.12
             rows.append((f"v{i}", str(time), rng.choice(["home", "list", "item", "cart", None]), "1" if order else "2", None, None))
     rows += rows[:40] + [(None, "1000000000", "home", "1", None, None)]
     paths = list(plain_paths(set(rows)))
