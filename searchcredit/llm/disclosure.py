@@ -1,13 +1,15 @@
 """Sanitising personal data by what terms disclose.
 
-Patterns find e-mail addresses, network addresses, card and phone numbers.
-Other words of the same texts can give the same person away: a name that the
-corpus shows again and again together with one address, and hardly anywhere
-else, discloses it.  Co-occurrence over all documents estimates how many bits a
-term reveals about an entity, and terms above the threshold are treated like the
-entity itself wherever they stand, also in texts without the entity.
-
-Everything runs as Spark SQL expressions.
+Patterns find e-mail addresses, network addresses, card and phone numbers, and
+secrets such as access tokens.  Other words of the same texts can give these
+away.  A name that stands again and again with one address, and hardly anywhere
+else, discloses that address.  A word that stands with many different values of
+one kind, and hardly anywhere else, discloses that such a value is there.
+Co-occurrence over all documents estimates how many bits a term reveals, and
+terms above the threshold are treated like the value itself wherever they stand.
+
+Everything runs as Spark SQL expressions.  Texts are searched anew in each pass
+rather than stored a second time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ KINDS = ("email", "ip", "card", "phone")
 MIN_BITS = 8.0
 MIN_TEXTS = 3
 MIN_SHARE = 0.5
+#: Bits about a kind of value, and the number of different values they must rest on.
+MIN_KIND_BITS = 4.0
+MIN_VALUES = 8
 _MARK = "\x01"
 
 # Separators that stand between two characters of their kind are marked first.
@@ -33,6 +38,8 @@ _EMAIL = rf"(?:\G|(?<!{_EMAIL_LOCAL})){_EMAIL_LOCAL}+@[A-Za-z0-9-]+{_MARK}[A-Za-
 _IP = r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
 _CARD = rf"[0-9][0-9{_MARK}]+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+# A long run of letters and digits mixed, as no word or number is.
+_SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{32,}"
 # Marks before the first and after the last letter of a word do not belong to it.
 _WORD = r"[\p{L}][\p{L}'-]*(?<=\p{L})"
 _LEADING = r"(?:\G|(?<![\p{L}'-]))['-]"
@@ -102,6 +109,12 @@ def base_spans(text: Column) -> Column:
     return F.concat(*(F.coalesce(F.transform(spans, _named(kind)), none) for kind, spans in found.items()))
 
 
+def secret_spans(text: Column) -> Column:
+    """Spans (kind, start, end) of access tokens and keys."""
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    return F.when(text.rlike("[A-Za-z0-9_-]{32}"), F.transform(_located(text, _SECRET), _named("secret"))).otherwise(none)
+
+
 def _named(kind: str) -> Callable[[Column], Column]:
     return lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
 
@@ -125,39 +138,47 @@ def _without(text: Column, spans: Column) -> Column:
     return F.regexp_replace(F.when(F.size(spans) > 0, blanked).otherwise(text), _LEADING, " ")
 
 
-def _words(texts: DataFrame) -> DataFrame:
-    """(key, word, term) of the different words of every text; terms are in lower case."""
-    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)))).alias("word"))
-    return words.withColumn("term", F.lower("word"))
+def _searched(docs: DataFrame, text: Column) -> DataFrame:
+    """(key, chars, spans, values, rest) of every text; ``rest`` has blanks in place of the values."""
+    rows = docs.select(text.alias("text")).withColumn("spans", F.concat(base_spans(F.col("text")), secret_spans(F.col("text"))))
+    value = lambda s: F.struct(s["kind"].alias("kind"), F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("value"))
+    return rows.select(
+        F.xxhash64("text").alias("key"), F.length("text").alias("chars"), "spans",
+        F.array_distinct(F.transform("spans", value)).alias("values"), _without(F.col("text"), F.col("spans")).alias("rest"),
+    )
+
+
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)))
+
+
+def _candidates(searched: DataFrame) -> DataFrame:
+    """Terms of which half of all texts or more hold a protected value."""
+    terms = searched.select((F.size("values") > 0).alias("beside"), F.explode(F.array_distinct(F.transform(_words(), F.lower))).alias("term"))
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.count_if("beside").alias("beside"))
+    return counts.filter((F.col("beside") >= MIN_TEXTS) & (F.col("beside") >= MIN_SHARE * F.col("n"))).select("term")
 
 
-def _disclosing(found: DataFrame, space: Workspace) -> DataFrame:
-    """Terms that give an entity away.
+def _disclosing(uses: DataFrame, held: DataFrame, texts: int) -> DataFrame:
+    """Terms that give away a value, or that a value of some kind is there.
 
-    A term discloses an entity if they stand together in ``MIN_TEXTS``
-    different texts, in ``MIN_SHARE`` of all texts with the term, and if
-    seeing the term makes the entity more likely by ``MIN_BITS`` bits.
+    ``uses`` has the texts (key) of each term and ``held`` the values of each
+    text.  A term discloses a value if they stand together in ``MIN_TEXTS``
+    different texts, and a kind if it stands with ``MIN_VALUES`` different
+    values.  Both need ``MIN_SHARE`` of all texts with the term, and enough bits
+    by which seeing the term makes the value more likely.
     """
-    most = found.count() / 2**MIN_BITS
-    held = space.stage(found.select("key", F.explode("entities").alias("entity")).distinct(), "held")
-    # Neither side of a pair with so many bits can stand in more texts than ``most``.
-    known = held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).filter(F.col("with_entity").between(MIN_TEXTS, most))
-    known = space.stage(known, "entities")
-    held = space.stage(held.join(known.select("entity"), "entity"), "known")
-    keys = broadcast_if_small(held.select("key").distinct())
-    words = space.stage(_words(found.filter(F.size("entities") > 0).join(keys, "key")).select("key", "term").distinct(), "words")
-    # A term stands in at least as many texts as it stands in together with any entity,
-    # so common words drop out before the corpus is searched for them.
-    beside = words.groupBy("term").agg(F.count(F.lit(1)).alias("beside")).filter(F.col("beside").between(MIN_TEXTS, most))
-    beside = space.stage(beside, "beside")
-    pairs = words.join(beside.select("term"), "term").join(held, "key").groupBy("term", "entity").agg(F.count(F.lit(1)).alias("both"))
-    likely = pairs.filter(F.col("both") >= MIN_TEXTS).join(beside, "term").filter(F.col("both") >= MIN_SHARE * F.col("beside"))
-    together = space.stage(likely.drop("beside"), "together")
-    terms = broadcast_if_small(space.stage(together.select("term").distinct(), "terms"))
-    used = _words(found).join(terms, "term").groupBy("term").agg(F.count_distinct("key").alias("with_term"))
-    bits = F.log2(F.col("both") * F.lit(most * 2**MIN_BITS) / (F.col("with_term") * F.col("with_entity")))
-    rated = together.join(used, "term").join(known, "entity")
-    return rated.filter((bits >= MIN_BITS) & (F.col("both") >= MIN_SHARE * F.col("with_term"))).select("term").distinct()
+    with_term = uses.select("key", "term").distinct()
+    terms = with_term.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    met = with_term.join(held, "key")
+    found = []
+    for what, bits, values in ((["kind", "value"], MIN_BITS, 1), (["kind"], MIN_KIND_BITS, MIN_VALUES)):
+        with_value = held.groupBy(*what).agg(F.count_distinct("key").alias("with_value"))
+        both = met.groupBy("term", *what).agg(F.count_distinct("key").alias("both"), F.count_distinct("value").alias("values"))
+        both = both.filter((F.col("both") >= MIN_TEXTS) & (F.col("values") >= values)).join(terms, "term").join(with_value, what)
+        gained = F.log2(F.col("both") * F.lit(float(texts)) / (F.col("with_term") * F.col("with_value")))
+        found.append(both.filter((gained >= bits) & (F.col("both") >= MIN_SHARE * F.col("with_term"))).select("term"))
+    return found[0].union(found[1]).distinct()
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -168,23 +189,28 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counts as empty and has no spans.  An input column ``spans`` is replaced.
     """
     space = Workspace(docs.sparkSession, "disclosure")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(docs[text_col], F.lit(""))
     kept = [docs[c] for c in docs.columns if c not in (text_col, "spans")]
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), text.alias("text")).withColumn("spans", base_spans(F.col("text")))
-    entities = F.array_distinct(F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"]))))
-    found = rows.select("row", F.xxhash64("text").alias("key"), F.length("text").alias("chars"), "spans", entities.alias("entities"), _without(F.col("text"), F.col("spans")).alias("rest"))
-    found = space.stage(found, "found")
-    given_away = broadcast_if_small(space.stage(_disclosing(found, space), "disclosing"))
-    marked = _words(found).join(given_away, "term").groupBy("key").agg(F.collect_set("word").alias("words"))
+    row = F.struct(F.lit(0).alias("_"), *kept).alias("row")
+    searched = _searched(docs, text)
+    candidates = space.stage(_candidates(searched), "candidates")
+    used = searched.select("key", F.explode(_words()).alias("word")).withColumn("term", F.lower("word"))
+    uses = space.stage(used.join(broadcast_if_small(candidates), "term").select("key", "term", "word").distinct(), "uses")
+    values = space.stage(searched.filter("size(values) > 0").select("key", F.inline("values")).distinct(), "values")
+    given_away = space.stage(_disclosing(uses, values, docs.count()), "disclosing")
+    marked = uses.join(broadcast_if_small(given_away), "term").groupBy("key").agg(F.collect_set("word").alias("words"))
     marked = space.stage(marked, "marked")
     marked = broadcast_if_small(marked, marked.agg(F.sum(F.size("words"))).first()[0] or 0)
     # Words hold letters, hyphens and apostrophes only, which stand for themselves in a pattern.
     pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join("words", "|"), F.lit(r")(?!['-]*\p{L})"))
     places = F.transform(_located(F.col("rest"), pattern), _named("term"))
     # Copies of a text have the same spans, so they are listed once.
-    terms = found.select("key", "chars", "rest").join(marked, "key").select("key", "chars", places.alias("terms")).dropDuplicates(["key", "chars"])
+    terms = searched.select("key", "chars", "rest").join(marked, "key").select("key", "chars", places.alias("terms")).dropDuplicates(["key", "chars"])
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    out = found.select("row", "key", "chars", "spans").join(terms, ["key", "chars"], "left")
+    out = docs.select(row, F.xxhash64(text).alias("key"), F.length(text).alias("chars"), F.concat(base_spans(text), secret_spans(text)).alias("spans"))
+    terms = space.stage(terms, "terms")
+    terms = broadcast_if_small(terms, terms.agg(F.sum(F.size("terms"))).first()[0] or 0)
+    out = out.join(terms, ["key", "chars"], "left")
     return out.select("row.*", F.concat("spans", F.coalesce("terms", none)).alias("spans")).drop("_")
 
 
@@ -209,6 +235,6 @@ def personal_data_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    by_pattern = F.filter("spans", lambda s: s["kind"] != "term")
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
     counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(docs).select("doc_id", *counts, F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))

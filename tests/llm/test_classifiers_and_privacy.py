@@ -72,3 +72,27 @@ def test_a_disclosing_name_is_found_wherever_it_stands(spark):
         places = [(m.start(), m.end()) for m in re.finditer("zorblat", row, re.IGNORECASE)]
         assert [(s.start, s.end) for s in found.pop(i) if s.kind == "term"] == places
     assert not found
+
+
+def test_secrets_and_the_word_that_announces_them(spark):
+    # The tokens are made up for the test; one value stands in many copies of a text.
+    rng = random.Random(9)
+    tokens = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(12)]
+    rows = [f'{text(rng)} zugang = "{t}" {text(rng)}' for t in tokens] + [f"{text(rng)} Kopie {'1a' * 20}" for _ in range(12)]
+    rows += [text(rng) for _ in range(1500)] + ["b" * 50, "7" * 50, None, ""]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert len(found) == len(rows)
+    for i, t in enumerate(tokens):
+        at, word = rows[i].index(t), rows[i].index("zugang")
+        assert [tuple(s) for s in found[i]] == [("secret", at, at + 40), ("term", word, word + 6)]
+    # One value says nothing about its kind, and in 12 of 1528 texts it is worth 7 bits only.
+    assert all([s.kind for s in found[i]] == ["secret"] for i in range(12, 24))
+    assert not any(found[i] for i in range(24, len(rows)))
+
+
+def test_no_documents_no_personal_data(spark):
+    schema = "doc_id long, text string, spans string, `values` string, key string"
+    assert find_personal_data(spark.createDataFrame([], schema)).count() == 0
+    docs = spark.createDataFrame([(None, None, "a", "b", "c"), (1, "x@y.example", "a", "b", "c")], schema)
+    got = sorted((str(r.doc_id), len(r.spans), r["values"], r.key) for r in find_personal_data(docs).collect())
+    assert got == [("1", 1, "b", "c"), ("None", 0, "b", "c")]
