@@ -138,14 +138,13 @@ def _without(text: Column, spans: Column) -> Column:
     return F.regexp_replace(F.when(F.size(spans) > 0, blanked).otherwise(text), _LEADING, " ")
 
 
-def _searched(docs: DataFrame, text: Column) -> DataFrame:
-    """(key, chars, spans, values, rest) of every text; ``rest`` has blanks in place of the values."""
-    rows = docs.select(text.alias("text")).withColumn("spans", F.concat(base_spans(F.col("text")), secret_spans(F.col("text"))))
+def _searched(rows: DataFrame) -> DataFrame:
+    """``rows`` with spans, values and ``rest`` in place of the text; ``rest`` has blanks in place of the values."""
+    kept = [c for c in rows.columns if c != "text"]
+    rows = rows.withColumn("spans", F.concat(base_spans(F.col("text")), secret_spans(F.col("text"))))
     value = lambda s: F.struct(s["kind"].alias("kind"), F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("value"))
-    return rows.select(
-        F.xxhash64("text").alias("key"), F.length("text").alias("chars"), "spans",
-        F.array_distinct(F.transform("spans", value)).alias("values"), _without(F.col("text"), F.col("spans")).alias("rest"),
-    )
+    values = F.array_distinct(F.transform("spans", value)).alias("values")
+    return rows.select(*kept, "spans", values, _without(F.col("text"), F.col("spans")).alias("rest"))
 
 
 def _words() -> Column:
@@ -191,26 +190,26 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     space = Workspace(docs.sparkSession, "disclosure")
     text = F.coalesce(docs[text_col], F.lit(""))
     kept = [docs[c] for c in docs.columns if c not in (text_col, "spans")]
-    row = F.struct(F.lit(0).alias("_"), *kept).alias("row")
-    searched = _searched(docs, text)
+    texts = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.xxhash64(text).alias("key"), F.length(text).alias("chars"), text.alias("text"))
+    found = space.stage(_searched(texts).drop("rest"), "found")
+    searched = _searched(texts.select("key", "text"))
     candidates = space.stage(_candidates(searched), "candidates")
     used = searched.select("key", F.explode(_words()).alias("word")).withColumn("term", F.lower("word"))
     uses = space.stage(used.join(broadcast_if_small(candidates), "term").select("key", "term", "word").distinct(), "uses")
-    values = space.stage(searched.filter("size(values) > 0").select("key", F.inline("values")).distinct(), "values")
-    given_away = space.stage(_disclosing(uses, values, docs.count()), "disclosing")
+    values = space.stage(found.select("key", F.inline("values")).distinct(), "values")
+    given_away = space.stage(_disclosing(uses, values, found.count()), "disclosing")
     marked = uses.join(broadcast_if_small(given_away), "term").groupBy("key").agg(F.collect_set("word").alias("words"))
     marked = space.stage(marked, "marked")
     marked = broadcast_if_small(marked, marked.agg(F.sum(F.size("words"))).first()[0] or 0)
     # Words hold letters, hyphens and apostrophes only, which stand for themselves in a pattern.
     pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join("words", "|"), F.lit(r")(?!['-]*\p{L})"))
     places = F.transform(_located(F.col("rest"), pattern), _named("term"))
-    # Copies of a text have the same spans, so they are listed once.
-    terms = searched.select("key", "chars", "rest").join(marked, "key").select("key", "chars", places.alias("terms")).dropDuplicates(["key", "chars"])
-    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    out = docs.select(row, F.xxhash64(text).alias("key"), F.length(text).alias("chars"), F.concat(base_spans(text), secret_spans(text)).alias("spans"))
-    terms = space.stage(terms, "terms")
+    # Only texts with such words are searched once more.  Copies have the same spans, so they are listed once.
+    terms = _searched(texts.select("key", "chars", "text").join(marked, "key")).select("key", "chars", places.alias("terms"))
+    terms = space.stage(terms.dropDuplicates(["key", "chars"]), "terms")
     terms = broadcast_if_small(terms, terms.agg(F.sum(F.size("terms"))).first()[0] or 0)
-    out = out.join(terms, ["key", "chars"], "left")
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    out = found.select("row", "key", "chars", "spans").join(terms, ["key", "chars"], "left")
     return out.select("row.*", F.concat("spans", F.coalesce("terms", none)).alias("spans")).drop("_")
 
 
