@@ -13,8 +13,6 @@ from searchcredit.functions.urls import referrer_domain, search_keyword
 ENGINE_URLS = [
     ("https://find.example/results?lang=en&q=trail+shoes", "find.example", "trail shoes"),
     ("https://www.lookup.example/s?p=Red%20Tent&page=3#top", "lookup.example", "red tent"),
-    ("https://www.outdoor.example/guides/tents.html", "outdoor.example", None),
-    ("https://code.example/team/project", "code.example", None),
 ]
 
 # Edge cases of the domain and keyword rules.

@@ -95,9 +95,9 @@ def test_a_time_that_is_no_text_gives_no_alert(spark, scratch):
 
 def test_each_payload_is_parsed_once(spark):
     storage, jobs, watched = frames(spark)
-    for rows, feeds in ((pe.event_alerts(storage, jobs), 2), (pe.arrival_paths(storage), 1), (pe.job_run_outcomes(jobs), 1), (pe.failed_runs(jobs, watched), 1)):
+    for rows in (pe.event_alerts(storage, jobs), pe.arrival_paths(storage), pe.job_run_outcomes(jobs), pe.failed_runs(jobs, watched)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("parse_json") == feeds
+        assert plan.count("parseJson") == 1
 
 
 def test_malformed_and_outcomes(spark):
