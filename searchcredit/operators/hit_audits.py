@@ -153,23 +153,20 @@ def late_hits(hits: DataFrame, inbound_files: DataFrame) -> DataFrame:
 
 def busy_visitors(spark: SparkSession, enriched: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` addresses with most hits, their traffic share and agents."""
-    per_ip = enriched.groupBy("ip").agg(
+    per_agent = enriched.groupBy("ip", "user_agent").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(F.col("event_type") == SEARCH, 1)).alias("searches"),
     )
+    # Written once: both the total and the top read it.
+    per_ip = stage_table(
+        per_agent.groupBy("ip").agg(
+            F.sum("hits").alias("hits"), F.sum("searches").alias("searches"), F.count("user_agent").alias("user_agents")
+        ),
+        "visitor-hits",
+    )
     total = per_ip.agg(F.sum("hits")).first()[0] or 0
     top = per_ip.filter(F.col("ip").isNotNull()).orderBy(F.desc("hits"), F.asc("ip")).limit(k)
-    agents = (
-        enriched.filter(F.col("user_agent").isNotNull() & F.col("ip").isNotNull())
-        .select("ip", "user_agent")
-        .distinct()
-        .join(top.select("ip"), "ip", "left_semi")
-        .groupBy("ip")
-        .agg(F.count(F.lit(1)).alias("user_agents"))
-    )
-    ranked = top.join(agents, "ip", "left").withColumn(
-        "position", F.row_number().over(Window.orderBy(F.desc("hits"), F.asc("ip")))
-    )
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(F.desc("hits"), F.asc("ip"))))
     return ranked.select(
         F.col("position").cast("int"),
         "ip",

@@ -2,9 +2,9 @@
 
 Training data is built with Spark joins and aggregations; the conversion
 model is Spark ML.  The forecast fits one small least-squares model per
-search engine with ``applyInPandas`` (a group is one engine's days), and the
-Markov credit solves an absorbing chain whose size is the number of engines,
-after the transitions have been counted on Spark.
+search engine with ``applyInPandas`` (a group is one engine's days).  The
+Markov credit multiplies tables of transition chances until no journey is
+under way any more.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchcredit.functions.times import hit_epoch_seconds, hit_day
 from searchcredit.operators import attribution as attr
 from searchcredit.operators.enrich import ORDER, SEARCH
-from searchcredit.operators.staging import stage_table
+from searchcredit.operators.staging import Workspace, stage_table
 
 # --- chance that a search leads to a credited order ------------------------
 
@@ -187,15 +187,14 @@ def daily_revenue_forecast(enriched: DataFrame, horizon: int = 7) -> DataFrame:
 START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
 
 
-def journey_transitions(enriched: DataFrame) -> DataFrame:
-    """Counted transitions between journey states over all visitors.
+def journey_transitions(funnel: DataFrame) -> DataFrame:
+    """Counted transitions (src, dst, n) between journey states over all visitors.
 
     A visitor's funnel steps in time order form journeys: a step with an
     order is a conversion and ends the journey; any other step is a touch of
     its search engine.  A journey starts at the visitor's first step or after
     a conversion, and one not ended by a conversion ends in the null state.
     """
-    funnel = attr.staged_funnel(enriched, ["domain"]).filter(F.col("ip").isNotNull())
     steps = attr.time_steps(funnel, carry=["domain"])
     state = F.when(F.col("orders") > 0, F.lit(CONVERSION)).otherwise(F.col("domain"))
     prev_state = F.when(F.col("prev").isNull() | (F.col("prev.orders") > 0), F.lit(START)).otherwise(
@@ -208,38 +207,65 @@ def journey_transitions(enriched: DataFrame) -> DataFrame:
     return moves.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(counts: dict[tuple[str, str], int], removed: str | None = None) -> float:
-    states = sorted({s for pair in counts for s in pair} | {START, CONVERSION, NULL_STATE})
-    idx = {s: i for i, s in enumerate(states)}
-    m = np.zeros((len(states), len(states)))
-    for (src, dst), n in counts.items():
-        if removed is not None and dst == removed:
-            dst = NULL_STATE
-        m[idx[src], idx[dst]] += n
-    for absorbing in (CONVERSION, NULL_STATE):
-        m[idx[absorbing], :] = 0
-        m[idx[absorbing], idx[absorbing]] = 1
-    rows = m.sum(axis=1, keepdims=True)
-    rows[rows == 0] = 1
-    p = m / rows
-    transient = [idx[s] for s in states if s not in (CONVERSION, NULL_STATE)]
-    q = p[np.ix_(transient, transient)]
-    r = p[np.ix_(transient, [idx[CONVERSION]])]
-    absorb = np.linalg.solve(np.eye(len(transient)) - q, r)
-    return float(absorb[transient.index(idx[START]), 0])
-
-
-def markov_engine_attribution(spark: SparkSession, enriched: DataFrame) -> DataFrame:
+def _chained(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The product of two sparse matrices (src, dst, p)."""
+    then = b.select(F.col("src").alias("mid"), F.col("dst").alias("end"), F.col("p").alias("q"))
+    pairs = a.join(then, F.col("dst") == F.col("mid"))
+    return pairs.groupBy("src", F.col("end").alias("dst")).agg(F.sum(F.col("p") * F.col("q")).alias("p"))
+
+
+def expected_visits(steps: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """(src, dst, p): how often a journey now in ``src`` is in ``dst``, the present included.
+
+    ``steps`` holds the chances to move between states that do not end a
+    journey.  Each round doubles the number of steps looked ahead, so journeys
+    of a thousand touches take about fifteen rounds.  Rounds end when less than
+    ``tolerance`` of any journey can still be under way.
+    """
+    space = Workspace(steps.sparkSession, "visits")
+    ahead = space.stage(steps, "ahead-0")
+    states = steps.select("src").union(steps.select("dst")).distinct()
+    stay = states.select("src", F.col("src").alias("dst"), F.lit(1.0).alias("p"))
+    visits = space.stage(stay.unionByName(ahead).groupBy("src", "dst").agg(F.sum("p").alias("p")), "visits-0")
+    step = 0
+    while (ahead.agg(F.max("p")).first()[0] or 0.0) > tolerance:
+        step += 1
+        ahead = space.stage(_chained(ahead, ahead), f"ahead-{step}")
+        more = visits.unionByName(_chained(ahead, visits)).groupBy("src", "dst").agg(F.sum("p").alias("p"))
+        visits = space.stage(more, f"visits-{step}")
+        space.drop(f"ahead-{step - 1}", f"visits-{step - 1}")
+    return visits
+
+
+def removal_effects(moves: DataFrame) -> DataFrame:
+    """(search_engine_domain, removal_effect) from counted transitions (src, dst, n).
+
+    The effect is the share of conversions lost if every move to the engine
+    ended the journey instead.  These are the journeys that touch the engine
+    and convert afterwards: the chance to reach it at all, times the chance to
+    convert from there.  Without any conversion all effects are 0.
+    """
+    totals = moves.groupBy("src").agg(F.sum("n").alias("total"))
+    chances = stage_table(moves.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("p")), "journey-chances")
+    visits = expected_visits(chances.filter(~F.col("dst").isin(CONVERSION, NULL_STATE)))
+    last = chances.filter(F.col("dst") == CONVERSION).select(F.col("src").alias("dst"), F.col("p").alias("converts"))
+    converting = visits.join(last, "dst").groupBy("src").agg(F.sum(F.col("p") * F.col("converts")).alias("chance"))
+    converting = stage_table(converting, "journey-conversions")
+    base = converting.filter(F.col("src") == START).agg(F.max("chance")).first()[0]
+    reached = visits.filter(F.col("src") == START).select(F.col("dst").alias("engine"), F.col("p").alias("touches"))
+    again = visits.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("engine"), F.col("p").alias("returns"))
+    chance = converting.withColumnRenamed("src", "engine")
+    lost = F.col("touches") / F.col("returns") * F.coalesce("chance", F.lit(0.0))
+    return reached.filter(F.col("engine") != START).join(again, "engine").join(chance, "engine", "left").select(
+        F.col("engine").alias("search_engine_domain"), (lost / base if base else F.lit(0.0)).alias("removal_effect")
+    )
+
+
+def markov_engine_attribution(enriched: DataFrame) -> DataFrame:
     """Credit order revenue to engines in proportion to their removal effects."""
-    counted = {(r["src"], r["dst"]): r["n"] for r in journey_transitions(enriched).collect()}
-    engines = sorted({s for pair in counted for s in pair} - {START, CONVERSION, NULL_STATE})
-    orders = attr.funnel_events(enriched).filter((F.col("event_type") == ORDER) & F.col("ip").isNotNull())
-    total_revenue = orders.agg(F.sum(F.coalesce("revenue", F.lit(0)))).first()[0] or 0
-    base = _conversion_probability(counted) if counted else 0.0
-    effects = {e: (1.0 - _conversion_probability(counted, e) / base) if base > 0 else 0.0 for e in engines}
-    total_effect = sum(effects.values())
-    rows = [
-        (e, effects[e], float(total_revenue) * effects[e] / total_effect if total_effect > 0 else 0.0) for e in engines
-    ]
-    schema = "search_engine_domain string, removal_effect double, attributed_revenue double"
-    return spark.createDataFrame(rows, schema)
+    funnel = attr.staged_funnel(enriched, ["domain"]).filter(F.col("ip").isNotNull())
+    revenue = funnel.filter(F.col("event_type") == ORDER).agg(F.sum("revenue")).first()[0] or 0
+    effects = stage_table(removal_effects(journey_transitions(funnel)), "removal-effects")
+    total = effects.agg(F.sum("removal_effect")).first()[0] or 0.0
+    share = F.col("removal_effect") / total if total > 0 else F.lit(0.0)
+    return effects.select("search_engine_domain", "removal_effect", (share * float(revenue)).alias("attributed_revenue"))

@@ -36,8 +36,8 @@ def _form_decode(x: str) -> str:
 
 
 def arrival_paths_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run requests from new-object notifications."""
-    return pe.arrival_paths(_t(spark, tables_dir, "storage_events"))
+    """Run requests from new-object notifications, written for the scheduler to start."""
+    return jobs.request_runs(_t(spark, tables_dir, "storage_events"), jobs.work_folder(spark, "run-requests"))
 
 
 ARRIVAL_PATHS_SQL = f"""WITH e AS (

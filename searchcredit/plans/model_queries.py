@@ -37,4 +37,4 @@ def daily_revenue_forecast_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def markov_engine_attribution_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removal-effect revenue credit per search engine."""
-    return models.markov_engine_attribution(spark, enriched_table(spark, tables_dir))
+    return models.markov_engine_attribution(enriched_table(spark, tables_dir))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -94,17 +97,56 @@ def test_forecast_uses_the_log_on_both_sides_of_a_pause(spark):
     assert min(r["forecast_day"] for r in got) == dt.date(2026, 5, 16) and {r["history_days"] for r in got} == {16}
 
 
-def test_markov_chain_on_a_small_journey_set():
-    # Invented journeys: start->a->conversion twice, start->b->null once, start->a->b->conversion once.
-    counts = {
-        ("(start)", "a"): 3,
-        ("(start)", "b"): 1,
-        ("a", "(conversion)"): 2,
-        ("a", "b"): 1,
-        ("b", "(null)"): 1,
-        ("b", "(conversion)"): 1,
-    }
-    full = models._conversion_probability(counts)
-    assert abs(full - 0.75) < 1e-12
-    without_a = models._conversion_probability(counts, removed="a")
-    assert abs(without_a - 0.125) < 1e-12
+def test_bot_limits_follow_the_log(spark):
+    # Invented traffic: 40 hits in a minute are many among quiet addresses, and usual among busy ones.
+    def hits(ip, n):
+        return [(ip, str(1000000020 + i), "Mozilla/5.0", None, None, None) for i in range(n)]
+
+    for others, flagged in ((2, True), (30, False)):
+        rows = hits("9.9.9.9", 40) + [h for i in range(8) for h in hits(f"1.1.1.{i}", others)]
+        got = {r["ip"]: r["is_bot"] for r in behaviour.bot_visitor_detection(made_up_hits(spark, rows)).collect()}
+        assert got.pop("9.9.9.9") is flagged and not any(got.values())
+    assert behaviour.bot_visitor_detection(made_up_hits(spark, rows).limit(0)).count() == 0
+
+
+def conversion_probability(counts, removed=None):
+    """Chance to convert, from one dense system of equations."""
+    states = sorted({s for pair in counts for s in pair} - {models.CONVERSION, models.NULL_STATE})
+    left, right = np.eye(len(states)), np.zeros(len(states))
+    for i, src in enumerate(states):
+        total = sum(n for (a, _), n in counts.items() if a == src)
+        for (a, dst), n in counts.items():
+            if a == src and dst == models.CONVERSION:
+                right[i] += n / total
+            elif a == src and dst not in (models.NULL_STATE, removed):
+                left[i, states.index(dst)] -= n / total
+    return np.linalg.solve(left, right)[states.index(models.START)]
+
+
+# Invented journeys: start->a->conversion twice, start->b->null once, start->a->b->conversion once.
+FEW = {("(start)", "a"): 3, ("(start)", "b"): 1, ("a", "(conversion)"): 2, ("a", "b"): 1, ("b", "(null)"): 1, ("b", "(conversion)"): 1}
+
+
+def many_journeys():
+    rng = random.Random(5)
+    engines = [f"e{i}" for i in range(7)]
+    counts = {(a, b): rng.randint(1, 90) for a in engines for b in engines if rng.random() < 0.7}
+    counts |= {("(start)", e): rng.randint(1, 9) for e in engines} | {("(start)", "(conversion)"): 4}
+    return counts | {(e, end): rng.randint(1, 3) for e in engines for end in ("(null)", "(conversion)")}
+
+
+@pytest.mark.parametrize("counts", [FEW, many_journeys()])
+def test_removal_effects_equal_the_dense_solution(spark, counts):
+    base = conversion_probability(counts)
+    moves = spark.createDataFrame([(*pair, n) for pair, n in counts.items()], "src string, dst string, n long")
+    got = {r[0]: r[1] for r in models.removal_effects(moves).collect()}
+    assert set(got) == {s for pair in counts for s in pair} - {models.START, models.CONVERSION, models.NULL_STATE}
+    assert all(abs(effect - (1 - conversion_probability(counts, e) / base)) < 1e-9 for e, effect in got.items())
+    if counts is FEW:
+        assert abs(base - 0.75) < 1e-12 and abs(got["a"] - (1 - 0.125 / 0.75)) < 1e-12
+
+
+def test_engines_have_no_credit_without_orders(spark):
+    rows = [("1.1.1.1", "1000000000", None, None, None, G + "ipod")]
+    assert [tuple(r) for r in models.markov_engine_attribution(made_up_hits(spark, rows)).collect()] == [("google.com", 0.0, 0.0)]
+    assert models.markov_engine_attribution(made_up_hits(spark, rows).limit(0)).count() == 0
