@@ -7,7 +7,7 @@ hot spot.  Lines near the threshold are counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.operators.staging import Workspace
@@ -15,6 +15,12 @@ from searchcredit.operators.staging import Workspace
 MIN_SITES = 10
 _SKETCH_BITS = 8
 _BAND = 0.2
+_WHITE_SPACE = " \t\r\f\v"
+
+
+def _bare(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.trim(line, F.lit(_WHITE_SPACE))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -35,16 +41,15 @@ def remove_shared_lines(docs: DataFrame, site_col: str = "source", text_col: str
     null site is no site.  A null text stays null and has no lines.
     """
     parts = F.split(F.col(text_col), "\\n")
-    place = F.xxhash64(F.trim("line"))
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in ("n_lines", "n_removed")]).alias("row"), F.xxhash64(text_col).alias("key"), F.length(text_col).alias("chars"))
     lines = docs.select(F.col(site_col).cast("string").alias("site"), F.xxhash64(text_col).alias("key"), F.length(text_col).alias("chars"), F.explode(parts).alias("line"))
-    lines = lines.filter(F.trim("line") != "").withColumn("line", place)
+    lines = lines.withColumn("line", _bare(F.col("line"))).filter("line != ''").withColumn("line", F.xxhash64("line"))
     shared = Workspace(docs.sparkSession, "site-lines").stage(shared_lines(lines.select("line", "site"), min_sites), "shared")
     # Copies of a text lose the same lines, so they are listed once.
     found = lines.select("key", "chars", "line").join(shared, "line").groupBy("key", "chars").agg(F.collect_set("line").alias("found"))
     text = F.col(f"row.{text_col}")
     dropped = F.coalesce("found", F.array().cast("array<long>"))
-    stays = F.filter(F.split(text, "\\n"), lambda x: ~F.array_contains(dropped, F.xxhash64(F.trim(x))))
+    stays = F.filter(F.split(text, "\\n"), lambda x: ~F.array_contains(dropped, F.xxhash64(_bare(x))))
     out = keyed.join(found, ["key", "chars"], "left").select(
         F.col("row").withField(text_col, F.when(text.isNotNull(), F.array_join(stays, "\n"))).alias("row"),
         F.coalesce(F.size(F.split(text, "\\n")), F.lit(0)).alias("all"), F.coalesce(F.size(stays), F.lit(0)).alias("left"),

@@ -100,6 +100,13 @@ def test_lines_on_many_sites_go(spark):
     assert kept.count() == 0
 
 
+def test_white_space_around_lines_is_ignored(spark):
+    ends = ["", " ", "\t", "\r", " \t\r"]
+    rows = [(i, f"own {i}\n{ends[i % 5]}shared line{ends[i % 4]}", f"s{i}") for i in range(20)] + [(20, "\t\n \r\n", "s20")]
+    out = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {i: f"own {i}" for i in range(20)} | {20: rows[20][1]}
+
+
 def test_search_finds_all_fingerprints_in_reach(spark, rows):
     prints = add_fingerprints(spark.createDataFrame(rows, SCHEMA), {"text": "fingerprint"})
     values = sorted({r.fingerprint for r in prints.collect()})
