@@ -4,15 +4,11 @@ Distinct counts use Spark's mergeable theta sketches (``theta_sketch_agg``),
 which aggregate partially on the map side and keep a bounded state per
 group; up to that bound the sketch holds the hash of every value and the
 estimate is the exact count.  Quantiles use
-``percentile_approx``.  Heavy hitters use mergeable Misra-Gries summaries
-built per partition with pandas and merged by a Spark aggregation.
+``percentile_approx`` and heavy hitters ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +21,13 @@ SKETCH_LG_K = 14
 # Rank accuracy of percentile_approx: the rank error is below n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Counters per Misra-Gries summary: the undercount is below N / (counters + 1).
+# Accuracy of heavy hitters: estimates are wrong by less than N / (counters + 1).
 HEAVY_HITTER_COUNTERS = 2_000
 
+# Share of the rows above which a domain is reported, and more domains than can have it.
+LEAST_DOMAIN_SHARE = 0.0075
+REPORTED_DOMAINS = 200
+
 
 def distinct_estimate(col: Column) -> Column:
     """Estimated distinct non-NULL values of ``col`` in a group."""
@@ -83,41 +83,18 @@ def approx_order_revenue_quantiles(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """One partition's Misra-Gries summary of the ``item`` column.
-
-    Each Arrow batch is counted with pandas and merged into the summary;
-    when it holds more than ``counters`` items, the (counters+1)-th largest
-    count is subtracted from all and non-positive items are dropped.  The
-    summary stays bounded and undercounts each item by at most n / (counters + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        items = batch["item"].dropna()
-        seen += len(items)
-        summary = summary.add(items.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
-    yield pd.concat([out, pd.DataFrame({"item": [None], "count": [seen]})], ignore_index=True)
-
-
 def approx_top_referrer_domains(enriched: DataFrame, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Referrer domains above 0.75% of the rows with a domain, with estimates.
 
-    Per-partition summaries are merged by summing; the merged undercount is
-    at most N / (counters + 1), so with the default counters every domain
-    above 1% of N is kept, none below 0.5% is, and each estimate is within
-    0.05% of N.
+    Each task keeps a sketch of its frequent domains, and the sketches are
+    merged.  Estimates differ from the count by at most N / (counters + 1), so
+    with the default counters every domain above 1% of N is kept, none below
+    0.5% is, and each estimate is within 0.05% of N.
     """
-    items = enriched.select(F.col("domain").alias("item")).filter(F.col("item").isNotNull())
-    summaries = items.mapInPandas(lambda it: _misra_gries(it, counters), schema="item string, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    # The row count is one number; it sets the reporting threshold.
-    n = merged.filter(F.col("item").isNull()).select("count").first()
-    threshold = 0.0075 * (n[0] if n and n[0] else 0)
-    return merged.filter(F.col("item").isNotNull() & (F.col("count") > F.lit(threshold))).select(
+    # A sketch that tracks m items is wrong by less than 3.5 N / m.
+    found = enriched.agg(
+        F.expr(f"approx_top_k(domain, {REPORTED_DOMAINS}, {4 * counters})").alias("top"), F.count("domain").alias("n")
+    )
+    return found.select("n", F.inline("top")).filter(F.col("item").isNotNull() & (F.col("count") > LEAST_DOMAIN_SHARE * F.col("n"))).select(
         F.col("item").alias("domain"), F.col("count").cast("double").alias("hits_estimate")
     )
