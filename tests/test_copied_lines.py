@@ -24,3 +24,11 @@ def test_only_lines_that_may_have_copies_are_grouped(spark):
     repeated, single = ha._apart_by_copies(some_hits(spark))
     assert (repeated.count(), single.count()) == (2, 1)
     assert [(r.copies, r.files) for r in ha.duplicate_hits(some_hits(spark)).collect()] == [(2, 1)]
+
+
+def test_file_overlaps_are_found_without_shuffling_lines(spark, monkeypatch):
+    hits = some_hits(spark)
+    assert hits.select(ha.line_digest(hits)).distinct().count() == 2
+    monkeypatch.setattr(ha, "stage_table", lambda df, label: df)
+    shuffles = [line for line in plan(ha.repeated_file_content(hits)).splitlines() if "Exchange" in line]
+    assert shuffles and not any("user_agent" in line for line in shuffles)
