@@ -145,6 +145,13 @@ def test_stream_hourly_searches_survive_restart(spark, scratch):
     assert [(r["search_engine_domain"], r["searches"]) for r in got] == [("google.com", 3)]
 
 
+def test_hourly_searches_of_a_log_without_searches(spark, scratch):
+    inbox, table, ckpt = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt"))
+    write(os.path.join(inbox, "f1.tsv"), [line("a", "1000000001")])
+    fr.stream_hourly_searches(spark, inbox, table, ckpt).awaitTermination()
+    assert fr.read_hourly_searches(spark, table).collect() == []
+
+
 def test_stream_arrivals_once_per_event(spark, scratch):
     events, table, ckpt = (os.path.join(scratch, x) for x in ("events", "table", "ckpt"))
     # Invented storage notifications; the second file redelivers the first event.
