@@ -32,3 +32,10 @@ def test_file_overlaps_are_found_without_shuffling_lines(spark, monkeypatch):
     monkeypatch.setattr(ha, "stage_table", lambda df, label: df)
     shuffles = [line for line in plan(ha.repeated_file_content(hits)).splitlines() if "Exchange" in line]
     assert shuffles and not any("user_agent" in line for line in shuffles)
+
+
+def test_lines_without_copies_join_the_history_unshuffled(spark):
+    hits = some_hits(spark)
+    files = hits.selectExpr("inbound_key", "timestamp_ntz'2026-03-02 12:00:00' AS landed_at")
+    once = ha.distinct_hits(hits, files)
+    assert once.count() == 2 and "LeftAnti" in plan(once)
