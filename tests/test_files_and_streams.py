@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-
+import time
 
 from searchcredit.plans import jobs
 from searchcredit.sources.hit_log import read_hits, read_landed_hits
+from searchcredit.sources.report_sink import replace_file
 from searchcredit.streaming import event_streams as es
 from searchcredit.streaming import file_reports as fr
 
@@ -80,6 +81,21 @@ def test_published_report_replaced_on_rerun(spark, scratch):
     assert visible(os.path.join(root, "2026-03-05")) == ["2026-03-05_SearchKeywordPerformance.tab"]
 
 
+def test_many_reports_are_replaced_quickly(spark, scratch):
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = os.path.join(scratch, "out", "report.tab")
+    for i in range(101):
+        with open(os.path.join(scratch, f"{i}.tab"), "w", encoding="utf-8") as f:
+            f.write(f"report {i}")
+    replace_file(spark, new_path(f"{scratch}/0.tab"), new_path(target))
+    start = time.monotonic()
+    for i in range(1, 101):
+        replace_file(spark, new_path(f"{scratch}/{i}.tab"), new_path(target))
+    assert time.monotonic() - start < 2.5
+    assert open(target, encoding="utf-8").read() == "report 100"
+    assert visible(scratch) == ["out"]
+
+
 def test_header_only_log_gives_header_only_report(spark, scratch):
     src = os.path.join(scratch, "in", "empty.tsv")
     write(src, [])
