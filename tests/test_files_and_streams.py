@@ -150,6 +150,17 @@ def test_every_landed_file_gets_a_report(spark, scratch):
     assert [tuple(r) for r in fr.read_file_reports(spark, root).collect()] == [("odd [1]{2}.tsv", "google.com", "ipod", 0)]
 
 
+def test_small_reports_of_a_batch_are_written_by_several_tasks(spark, scratch):
+    inbox, root, ckpt = (os.path.join(scratch, x) for x in ("inbox", "reports", "ckpt"))
+    for i in range(12):
+        write(os.path.join(inbox, f"f{i}.tsv"), [line("a", "1000000001", ref=G + "ipod")])
+    fr.stream_file_reports(spark, inbox, root, ckpt).awaitTermination()
+    parts = [n for i in range(12) for n in visible(os.path.join(root, f"inbound_key=f{i}.tsv")) if n.startswith("part-")]
+    assert len(parts) == 12 and len({n.split("-")[1] for n in parts}) > 1
+    got = sorted(r["inbound_key"] for r in fr.read_file_reports(spark, root).collect())
+    assert got == sorted(f"f{i}.tsv" for i in range(12))
+
+
 def test_stream_hourly_searches_survive_restart(spark, scratch):
     inbox, table, ckpt = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt"))
     write(os.path.join(inbox, "f1.tsv"), [line("a", "1000000001", ref=G + "ipod"), line("b", "1000000100", ref=G + "x")])
